@@ -15,8 +15,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from perkline.functions import ship_by_value
 from perkline.functions.text import col
 
+ship_by_value(__name__)
+
 
 def canonical_text(label: str | None) -> str | None:
     """NFKD, combining marks removed, lower case, white space collapsed."""
