@@ -41,3 +41,23 @@ def _canonical_udf(labels: pd.Series) -> pd.Series:
 def canonical_label(c) -> Column:
     """Canonical form of a sport label; null for null or blank labels."""
     return _canonical_udf(col(c))
+
+
+# Label tables up to this many distinct raw labels are broadcast to the
+# records; larger ones are joined by a shuffle (AQE splits skewed labels).
+MAX_BROADCAST_LABELS = 100_000
+
+
+def attach_canonical(df, label_col: str, out_col: str = "canonical"):
+    """Add the canonical form of ``label_col`` to every row of ``df``.
+
+    The canonical form is computed once per distinct raw label and joined
+    back (null-safe); the label table is broadcast only after its size has
+    been counted and checked.
+    """
+    labels = df.select(F.col(label_col).alias("_raw")).distinct()
+    labels = labels.withColumn(out_col, canonical_label("_raw"))
+    n = labels.count()
+    side = F.broadcast(labels) if n <= MAX_BROADCAST_LABELS else labels
+    joined = df.join(side, df[label_col].eqNullSafe(side["_raw"]), "left")
+    return joined.drop("_raw")
