@@ -110,10 +110,11 @@ def payroll_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     current = spark.read.parquet(target)
     touched = delta.select(_bucket("employee_id").alias("bucket")).distinct()
     affected = current.join(touched, "bucket", "left_semi").join(delta, "employee_id", "left")
-    n = F.col("activity_count") + F.coalesce(F.col("_delta"), F.lit(0))
-    updated = affected.withColumn("changed", F.coalesce(F.col("_delta"), F.lit(0)) > 0) \
-        .withColumn("activity_count", n.cast("long")) \
-        .withColumn("wellness_eligible", n >= F.lit(REFERENCE_POLICY.min_activities)) \
+    delta_n = F.coalesce(F.col("_delta"), F.lit(0))
+    updated = affected.withColumn("changed", delta_n > 0) \
+        .withColumn("_n", (F.col("activity_count") + delta_n).cast("long")) \
+        .withColumn("activity_count", F.col("_n")) \
+        .withColumn("wellness_eligible", F.col("_n") >= F.lit(REFERENCE_POLICY.min_activities)) \
         .select(*current.columns)
     files.write_partitions(cut_lineage(updated), target, "bucket")
     return spark.read.parquet(target).select(*PAYROLL_COLUMNS, "changed")

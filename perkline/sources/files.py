@@ -28,9 +28,14 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+# Unquoted empty fields are nulls and quoted empty fields are empty strings.
+# Reading with this impossible null marker keeps the two apart.
+_READ_NULL = "\u0000null\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a folder written by :func:`write_csv` with a declared schema."""
-    opts = dict(CSV_OPTIONS, multiLine="true", emptyValue="", mode="FAILFAST")
+    opts = dict(CSV_OPTIONS, multiLine="true", nullValue=_READ_NULL, emptyValue="", mode="FAILFAST")
     return spark.read.options(**opts).schema(schema).csv(path)
 
 
