@@ -208,7 +208,7 @@ def activity_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     g = canon.groupBy("canonical_type").agg(
         F.sum("n").cast("long").alias("row_count"),
         F.count_distinct("employee_id").cast("long").alias("employees"),
-        (F.sum("dur_sum") / F.sum("dur_n")).cast("double").alias("avg_duration_min"),
+        F.when(F.sum("dur_n") > 0, F.sum("dur_sum") / F.sum("dur_n")).cast("double").alias("avg_duration_min"),
         F.coalesce(F.sum("km"), F.lit(0.0)).cast("double").alias("total_km"),
     )
     return g.withColumn("share", (F.col("row_count") / F.sum("row_count").over(Window.partitionBy(F.lit(1))))
