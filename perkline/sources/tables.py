@@ -35,7 +35,7 @@ def read_table_or_none(spark: SparkSession, data_dir: str, name: str) -> DataFra
     try:
         df = spark.read.parquet(table_location(data_dir, name))
     except AnalysisException as exc:
-        if getattr(exc, "getErrorClass", lambda: None)() == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(exc):
+        if exc.getCondition() == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(exc):
             return None
         raise
     return df
