@@ -56,9 +56,10 @@ def near_duplicates(dedup: DataFrame, max_seconds: int = NEAR_DUPLICATE_SECONDS)
     """Pairs of distinct ids that log the same session within ``max_seconds``.
 
     A band join: rows are bucketed by ``logged_at`` into windows of
-    ``max_seconds``; each row meets the rows of its own bucket and of the next
-    one that share key, date and measures (null-safe).  Only rows that can lie
-    within the band are paired, so no group emits all of its pairs.
+    ``max_seconds``.  The right side is emitted under its own bucket and the
+    previous one, so one equi-join on (key, date, measures, bucket) meets
+    every row with the rows of its own and the next bucket -- all rows that
+    can lie within the band, and no others.  Nulls in the measures match.
     """
     width = max_seconds * 1_000_000
     base = dedup.where(F.col("employee_id").isNotNull() & F.col("activity_date").isNotNull()).select(
@@ -67,29 +68,24 @@ def near_duplicates(dedup: DataFrame, max_seconds: int = NEAR_DUPLICATE_SECONDS)
         F.unix_micros("logged_at").alias("_us"),
     ).withColumn("_b", F.floor(F.col("_us") / F.lit(width)))
     keys = ["employee_id", "activity_date", "activity_type", "duration_min", "distance_km", "calories_kcal"]
+    right = base.withColumn("_own", F.col("_b")).withColumn("_b", F.explode(F.array(F.col("_b"), F.col("_b") - 1)))
+    cond = [F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}")) for k in keys] + [F.col("l._b") == F.col("r._b")]
     l_us, r_us = F.col("l._us"), F.col("r._us")
     l_id, r_id = F.col("l.activity_id"), F.col("r.activity_id")
-
     first_is_left = (l_us < r_us) | ((l_us == r_us) & (l_id < r_id))
-
-    def pair(shift: int) -> DataFrame:
-        right = base.withColumn("_b", F.col("_b") - shift)
-        cond = [F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}")) for k in keys] + [F.col("l._b") == F.col("r._b")]
-        joined = base.alias("l").join(right.alias("r"), cond).where(
-            (l_id != r_id) & (F.abs(l_us - r_us) <= F.lit(width)))
-        if shift == 0:
-            # Inside one bucket every unordered pair shows up in both orders.
-            joined = joined.where(first_is_left)
-        return joined.select(
-            F.col("l.employee_id").alias("employee_id"),
-            F.col("l.activity_date").alias("activity_date"),
-            F.when(first_is_left, l_id).otherwise(r_id).alias("first_id"),
-            F.when(first_is_left, r_id).otherwise(l_id).alias("second_id"),
-            F.floor(F.abs(l_us - r_us) / F.lit(1_000_000)).cast("long").alias("seconds_apart"),
-        )
-
-    # Across adjacent buckets a pair shows up once, left in the earlier bucket.
-    return pair(0).unionByName(pair(1))
+    same_bucket = F.col("r._own") == F.col("l._b")
+    pairs = base.alias("l").join(right.alias("r"), cond).where(
+        (l_id != r_id) & (F.abs(l_us - r_us) <= F.lit(width))
+        # Within one bucket each unordered pair meets twice; keep one order.
+        # Across adjacent buckets it meets once, left in the earlier bucket.
+        & (~same_bucket | first_is_left))
+    return pairs.select(
+        F.col("l.employee_id").alias("employee_id"),
+        F.col("l.activity_date").alias("activity_date"),
+        F.when(first_is_left, l_id).otherwise(r_id).alias("first_id"),
+        F.when(first_is_left, r_id).otherwise(l_id).alias("second_id"),
+        F.floor(F.abs(l_us - r_us) / F.lit(1_000_000)).cast("long").alias("seconds_apart"),
+    )
 
 
 def run_dates_array(run_dates: list[dt.date]) -> Column:

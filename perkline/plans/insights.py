@@ -174,6 +174,9 @@ def employee_activity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     logged = feats.select("employee_id", *[F.log1p(F.col(c).cast("double")).alias(c) for c in CLUSTER_FEATURES])
     vec = VectorAssembler(inputCols=CLUSTER_FEATURES, outputCol="raw").transform(logged)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
+    # K-means passes over its input once per iteration: keep the (one row per
+    # employee) feature table in memory instead of recomputing it each time.
+    scaled = scaled.select("employee_id", "features").persist()
     model = KMeans(k=CLUSTER_K, seed=CLUSTER_SEED, maxIter=50, tol=1e-6, featuresCol="features",
                    predictionCol="cluster").fit(scaled)
     out = model.transform(scaled)

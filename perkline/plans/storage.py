@@ -12,7 +12,7 @@ from perkline.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, month_star
 from perkline.functions.text import normalize_key
 from perkline.plans.payroll import PAYROLL_COLUMNS, conform_roster, payroll_activity_counts, payroll_from_counts
 from perkline.policy import REFERENCE_POLICY
-from perkline.session import cut_lineage, table_path
+from perkline.session import cut_lineage, run_table_path, table_path
 from perkline.sources import files, tables
 
 ACTIVITY_SCHEMA = (
@@ -28,20 +28,30 @@ def activities_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.read_csv(spark, target, ACTIVITY_SCHEMA)
 
 
-def activity_lake_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the log partitioned by activity month; report each partition.
+def write_activity_lake(activities: DataFrame, target: str) -> None:
+    """Store the log partitioned by activity month (null dates: null month).
 
     Monthly runs then read only the months they need (partition pruning on
-    ``activity_month``); a rerun replaces the months it writes.
+    ``activity_month``); a rerun replaces the months it writes and keeps the
+    others.
     """
-    target = table_path(spark, "activity_lake")
-    lake = tables.activities(spark, data_dir).withColumn("activity_month", month_start("activity_date"))
-    files.write_partitions(lake, target, "activity_month")
-    stored = spark.read.parquet(target)
-    return stored.groupBy("activity_month").agg(
+    files.write_partitions(activities.withColumn("activity_month", month_start("activity_date")), target,
+                           "activity_month")
+
+
+def lake_partitions(spark: SparkSession, target: str) -> DataFrame:
+    """One row per stored month: its records and distinct activity ids."""
+    return spark.read.parquet(target).groupBy("activity_month").agg(
         F.count(F.lit(1)).alias("row_count"), F.count_distinct("activity_id").alias("distinct_ids"))
 
 
+def activity_lake_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the activity lake for ``data_dir`` and report its partitions."""
+    target = run_table_path(spark, "activity_lake")
+    write_activity_lake(tables.activities(spark, data_dir), target)
+    return lake_partitions(spark, target)
+
+
 HISTORY_FIRST, HISTORY_LAST = dt.date(2024, 7, 15), dt.date(2025, 7, 15)
 RUN_HOUR_UTC = 9
 
@@ -70,12 +80,18 @@ def payroll_history(employees: DataFrame, activities: DataFrame, run_dates: list
     return payroll_from_counts(roster, per_run, policy, join_keys=["run_date"])
 
 
+def write_payroll_history(employees: DataFrame, activities: DataFrame, target: str,
+                          run_dates: list[dt.date]) -> None:
+    """Store one payroll partition per run date; rewriting a run date replaces
+    exactly its partition, and a stopped write leaves no partial partition."""
+    files.write_partitions(payroll_history(employees, activities, run_dates), target, "run_date")
+
+
 def payroll_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one payroll partition per run date; reruns replace their dates."""
-    target = table_path(spark, "payroll_history")
+    """The payroll history of the monthly runs for ``data_dir``."""
+    target = run_table_path(spark, "payroll_history")
     runs = monthly_run_dates(HISTORY_FIRST, HISTORY_LAST)
-    hist = payroll_history(tables.employees(spark, data_dir), tables.activities(spark, data_dir), runs)
-    files.write_partitions(hist, target, "run_date")
+    write_payroll_history(tables.employees(spark, data_dir), tables.activities(spark, data_dir), target, runs)
     return spark.read.parquet(target).select("run_date", *PAYROLL_COLUMNS)
 
 
@@ -98,7 +114,7 @@ def payroll_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     overwrite.  Money columns do not depend on counts, so they are kept.
     """
     emp, acts = tables.employees(spark, data_dir), tables.activities(spark, data_dir)
-    target = table_path(spark, "payroll_incremental")
+    target = run_table_path(spark, "payroll_incremental")
     start = payroll_from_counts(conform_roster(emp), payroll_activity_counts(
         acts.where(F.col("logged_at") < ts_lit(UPSERT_START))))
     start = start.withColumn("row_id", F.monotonically_increasing_id()).withColumn("changed", F.lit(False))

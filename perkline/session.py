@@ -57,6 +57,12 @@ def table_path(spark: SparkSession, name: str) -> str:
     return os.path.join(tables_root(spark), name)
 
 
+def run_table_path(spark: SparkSession, name: str) -> str:
+    """A new folder for one run of a job whose table is replaced partition by
+    partition, so a run never sees partitions another run left behind."""
+    return os.path.join(tables_root(spark), name, f"run-{uuid.uuid4().hex}")
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run's intermediate output."""
     return os.path.join(tables_root(spark), "_scratch", f"{name}-{uuid.uuid4().hex}")

@@ -12,21 +12,17 @@ import datetime as dt
 import os
 import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from perkline.functions import ship_by_value
 from perkline.functions.dates import date_lit, utc_midnight
+from perkline.operators.topk import smallest_k_per_key
 from perkline.policy import REFERENCE_POLICY
 from perkline.session import checkpoint_root, table_path
 from perkline.sources.tables import ACTIVITIES, ACTIVITY_COLUMNS
 from perkline.streaming.sources import folder_stream, table_stream
 from perkline.streaming.versioned import VersionedTable
 
-ship_by_value(__name__)
-
 ACTIVITY_SCHEMA = (
     "activity_id string, employee_id string, activity_date date, activity_type string, duration_min int, "
     "distance_km double, calories_kcal int, description string, logged_at timestamp"
@@ -66,64 +62,53 @@ def activity_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- wellness progress -------------------------------------------------------
 
-def _wellness_state(threshold: int):
-    """Per key: count and the ``threshold`` earliest (logged_at, id) pairs.
+WELLNESS_WINDOW_START = dt.date(2024, 6, 15)
+WELLNESS_STATE = "employee_id string, activities long, earliest array<struct<us:bigint,activity_id:string>>"
 
-    The state is bounded by the threshold whatever the key's volume; the
-    record that reached the threshold is the last of those pairs.
-    """
 
-    def update(key, batches, state):
-        if state.exists:
-            n, ts, ids = state.get
-            pairs = list(zip(list(ts), list(ids)))
-        else:
-            n, pairs = 0, []
-        for pdf in batches:
-            n += len(pdf)
-            head = pdf.sort_values(["us", "activity_id"]).head(threshold)
-            pairs = sorted(pairs + list(zip(head["us"].tolist(), head["activity_id"].tolist())))[:threshold]
-        state.update((int(n), [int(p[0]) for p in pairs], [p[1] for p in pairs]))
-        reached = pairs[threshold - 1][0] if n >= threshold and len(pairs) >= threshold else None
-        yield pd.DataFrame({"employee_id": [key[0]], "activities": [int(n)],
-                            "reached_us": pd.array([reached], dtype="Int64")})
-
-    return update
-
-
-def wellness_stream(deduped: DataFrame, window_start: dt.date, threshold: int) -> DataFrame:
-    counted = deduped.where(F.col("employee_id").isNotNull() & (F.col("activity_date") >= date_lit(window_start)))
-    keyed = counted.select("employee_id", "activity_id", F.unix_micros("logged_at").alias("us"))
-    return keyed.groupBy("employee_id").applyInPandasWithState(
-        _wellness_state(threshold),
-        "employee_id string, activities long, reached_us long",
-        "n long, ts array<long>, ids array<string>",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
+def wellness_step(window_start: dt.date, threshold: int):
+    """Fold one micro-batch of deduplicated records into the wellness state.
 
+    The state keeps, per key, the count and the ``threshold`` earliest
+    (logged_at, id) pairs -- bounded whatever the key's volume.  The batch's
+    pairs come from a salted top-k, and the merge collects at most two small
+    arrays per key, so no key's records gather in one task.
+    """
 
-def _upsert_by(keys: list[str]):
     def step(prev: DataFrame, batch: DataFrame) -> DataFrame:
-        return prev.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+        counted = batch.where(F.col("employee_id").isNotNull()
+                              & (F.col("activity_date") >= date_lit(window_start))) \
+            .select("employee_id", "activity_id", F.unix_micros("logged_at").alias("us"))
+        counts = counted.groupBy("employee_id").agg(F.count(F.lit(1)).alias("activities"))
+        top = smallest_k_per_key(counted, "employee_id", ["us", "activity_id"], threshold, tie="activity_id")
+        fresh = counts.join(top.withColumnRenamed("top", "earliest"), "employee_id")
+        merged = prev.select("employee_id", "activities", "earliest").unionByName(fresh)
+        return merged.groupBy("employee_id").agg(
+            F.sum("activities").alias("activities"),
+            F.slice(F.array_sort(F.flatten(F.collect_list("earliest"))), 1, threshold).alias("earliest"),
+        )
 
     return step
 
 
-WELLNESS_WINDOW_START = dt.date(2024, 6, 15)
+def wellness_view(state: DataFrame, threshold: int) -> DataFrame:
+    """Count and the instant the ``threshold``-th record arrived (or null)."""
+    reached = F.when((F.col("activities") >= threshold) & (F.size("earliest") >= threshold),
+                     F.timestamp_micros(F.element_at("earliest", threshold)["us"]))
+    return state.select("employee_id", "activities", reached.alias("reached_at"))
 
 
 def run_wellness(spark: SparkSession, deduped_source: str, target: str, checkpoint: str,
                  window_start: dt.date = WELLNESS_WINDOW_START,
                  threshold: int = REFERENCE_POLICY.min_activities) -> DataFrame:
+    """Stream deduplicated records into the versioned wellness state."""
     table = VersionedTable(spark, target)
-    table.initialise(spark.createDataFrame([], "employee_id string, activities long, reached_at timestamp"))
-    out = wellness_stream(folder_stream(spark, deduped_source, ACTIVITY_SCHEMA), window_start, threshold)
-    out = out.select("employee_id", "activities", F.timestamp_micros("reached_us").alias("reached_at"))
-    q = (out.writeStream.foreachBatch(table.batch_writer(_upsert_by(["employee_id"])))
+    table.initialise(spark.createDataFrame([], WELLNESS_STATE))
+    stream = folder_stream(spark, deduped_source, ACTIVITY_SCHEMA)
+    q = (stream.writeStream.foreachBatch(table.batch_writer(wellness_step(window_start, threshold)))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(q)
-    return table.read()
+    return wellness_view(table.read(), threshold)
 
 
 def activity_stream_wellness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,6 +120,16 @@ def activity_stream_wellness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- daily totals ----------------------------------------------------------
 
+
+def _upsert_by(keys: list[str]):
+    """New version = previous rows of keys the batch does not touch + batch rows."""
+
+    def step(prev: DataFrame, batch: DataFrame) -> DataFrame:
+        return prev.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+
+    return step
+
+
 ON_TIME_DAYS = 8
 
 

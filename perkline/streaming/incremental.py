@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkline.functions.dates import utc_date
-from perkline.session import table_path
+from perkline.session import run_table_path
 from perkline.sources import files, tables
 from perkline.sources.tables import ACTIVITY_COLUMNS
 
@@ -46,6 +46,8 @@ def ingest_pending(spark: SparkSession, activities: DataFrame, root: str, max_ba
     last = last_committed(spark, root)
     arrived = activities.withColumn(BATCH_COL, utc_date("logged_at"))
     pending = arrived if last is None else arrived.where(F.col(BATCH_COL) > F.lit(last))
+    if pending.isEmpty():
+        return None
     if max_batches:
         dates = pending.select(BATCH_COL).distinct().orderBy(BATCH_COL).limit(max_batches)
         upto = dates.agg(F.max(BATCH_COL)).first()[0]
@@ -61,7 +63,11 @@ def ingest_pending(spark: SparkSession, activities: DataFrame, root: str, max_ba
         committed_ids = existing.where(F.col(BATCH_COL) <= F.lit(last)).select("activity_id")
         first = first.join(committed_ids, "activity_id", "left_anti")
     batch_dates = pending.select(BATCH_COL).distinct()
-    files.write_partitions(first.select(*ACTIVITY_COLUMNS, BATCH_COL), data_path, BATCH_COL)
+    # Range-partition on (batch date, id): each task writes a contiguous run of
+    # day partitions instead of a file in every day, and a busy day still
+    # spreads over several tasks.
+    out = first.select(*ACTIVITY_COLUMNS, BATCH_COL).repartitionByRange(BATCH_COL, "activity_id")
+    files.write_partitions(out, data_path, BATCH_COL)
     # Commit: record every batch date of this run (an empty batch commits too).
     batch_dates.write.mode("append").parquet(os.path.join(root, "_commits"))
     return batch_dates.agg(F.max(BATCH_COL)).first()[0]
@@ -75,9 +81,11 @@ def run_incremental_ingest(spark: SparkSession, activities: DataFrame, root: str
     return spark.read.parquet(os.path.join(root, "data")).select(*ACTIVITY_COLUMNS)
 
 
-BATCHES_PER_JOB = 120
+def activity_incremental_ingest(spark: SparkSession, data_dir: str, max_batches: int | None = None) -> DataFrame:
+    """Ingest every pending daily batch of the activity log into a fresh target.
 
-
-def activity_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = table_path(spark, "activity_ingest")
-    return run_incremental_ingest(spark, tables.activities(spark, data_dir), root, BATCHES_PER_JOB)
+    ``max_batches`` bounds the batch dates one job takes; by default one job
+    takes all pending batches.
+    """
+    root = run_table_path(spark, "activity_ingest")
+    return run_incremental_ingest(spark, tables.activities(spark, data_dir), root, max_batches)

@@ -39,18 +39,19 @@ def test_activities_csv_export_equals_table(spark, tables_dir):
     assert comparing.diff(df, comparing.duck(data_dir("odd")), SQL["activities_csv_export"]) == ""
 
 
-def test_lake_rerun_replaces_only_written_months(spark, tables_dir):
-    first = {r.activity_month: r.row_count for r in QUERIES["activity_lake_write"](spark, data_dir("sf0.001")).collect()}
-    again = {r.activity_month: r.row_count for r in QUERIES["activity_lake_write"](spark, data_dir("sf0.001")).collect()}
-    assert first == again
-    target = os.path.join(tables_dir, "activity_lake")
-    one_month = spark.read.parquet(target).where(F.col("activity_month") == dt.date(2024, 5, 1)).limit(3)
-    files.write_partitions(one_month.cache(), target, "activity_month")
-    after = {r.activity_month: r.row_count for r in spark.read.parquet(target).groupBy("activity_month").count()
-             .withColumnRenamed("count", "row_count").collect()}
-    assert after[dt.date(2024, 5, 1)] == 3
-    assert {m: n for m, n in after.items() if m != dt.date(2024, 5, 1)} == \
-        {m: n for m, n in first.items() if m != dt.date(2024, 5, 1)}
+def test_lake_rerun_replaces_only_written_months(spark, tmp_path):
+    acts = spark.read.parquet(os.path.join(data_dir("sf0.001"), "activities.parquet"))
+    target = str(tmp_path / "lake")
+    storage.write_activity_lake(acts, target)
+    first = {r.activity_month: r.row_count for r in storage.lake_partitions(spark, target).collect()}
+    storage.write_activity_lake(acts, target)
+    assert {r.activity_month: r.row_count for r in storage.lake_partitions(spark, target).collect()} == first
+    assert sum(first.values()) == acts.count()
+    may = dt.date(2024, 5, 1)
+    storage.write_activity_lake(acts.where(F.col("activity_date") == dt.date(2024, 5, 2)), target)
+    after = {r.activity_month: r.row_count for r in storage.lake_partitions(spark, target).collect()}
+    assert after[may] == acts.where(F.col("activity_date") == dt.date(2024, 5, 2)).count()
+    assert {m: n for m, n in after.items() if m != may} == {m: n for m, n in first.items() if m != may}
 
 
 def test_payroll_history_laws(spark, tables_dir):
@@ -63,15 +64,16 @@ def test_payroll_history_laws(spark, tables_dir):
     assert spread.where(F.col("runs") > 13).count() == 0
 
 
-def test_payroll_history_rerun_replaces_one_run(spark, tables_dir):
-    QUERIES["payroll_history_append"](spark, data_dir("sf0.001"))
-    target = os.path.join(tables_dir, "payroll_history")
-    before = spark.read.parquet(target).count()
-    one = spark.read.parquet(target).where(F.col("run_date") == dt.date(2025, 1, 15)).cache()
-    n_one = one.count()
-    files.write_partitions(one, target, "run_date")
-    assert spark.read.parquet(target).count() == before
-    assert spark.read.parquet(target).where(F.col("run_date") == dt.date(2025, 1, 15)).count() == n_one
+def test_payroll_history_rerun_replaces_one_run(spark, tmp_path):
+    emp = spark.read.parquet(os.path.join(data_dir("sf0.001"), "employees.parquet"))
+    acts = spark.read.parquet(os.path.join(data_dir("sf0.001"), "activities.parquet"))
+    target = str(tmp_path / "history")
+    runs = [dt.date(2024, 12, 15), dt.date(2025, 1, 15), dt.date(2025, 2, 15)]
+    storage.write_payroll_history(emp, acts, target, runs)
+    before = sorted(comparing.spark_rows(spark.read.parquet(target)))
+    storage.write_payroll_history(emp, acts, target, [dt.date(2025, 1, 15)])
+    assert sorted(comparing.spark_rows(spark.read.parquet(target))) == before
+    assert spark.read.parquet(target).select("run_date").distinct().count() == 3
 
 
 def test_incremental_upsert_equals_full_recompute(spark, tables_dir):
