@@ -215,6 +215,10 @@ def run_cost_models(
     report = quality_report(qualified, costs, policy)
     for row in report.where(~F.col("passed")).collect():
         log.warning("quality check %s on %s failed %d time(s)", row.check_name, row.model, row.failures)
+    budget = budget_check(costs, policy.max_total_cost).first()
+    log.log(logging.INFO if budget.within_budget else logging.WARNING,
+            "benefit cost %s against budget %s: headroom %s (%d rows unpriced)",
+            budget.total_cost, budget.budget, budget.headroom, budget.unpriced_rows)
     return qualified, costs, report
 
 
