@@ -245,33 +245,25 @@ def budget_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return budget_check(cost_models(spark, data_dir), REFERENCE_POLICY.max_total_cost)
 
 
+def load_policy(spark: SparkSession, data_dir: str, policy_id: int) -> Policy | None:
+    """One row of the policy table by its unique id, as parameters."""
+    rows = tables.benefit_policies(spark, data_dir).where(F.col("policy_id") == F.lit(policy_id)).limit(2).collect()
+    if len(rows) > 1:
+        raise ValueError(f"policy id {policy_id} is not unique in the policy table")
+    return Policy.from_row(rows[0]) if rows else None
+
+
 def benefit_costs_for_policy(spark: SparkSession, data_dir: str, policy_id: int = 3) -> DataFrame:
     """Cost table under one row of the policy table.
 
-    The policy row is joined on its unique id (at most one row, so the
-    broadcast is bounded), and its parameters are read as columns; an unknown
-    id gives no rows.
+    The policy's rate, threshold, days and daily cost replace the reference
+    parameters; its caps, start date and budget are not used.  An unknown id
+    gives no rows.
     """
-    pol = tables.benefit_policies(spark, data_dir).where(F.col("policy_id") == F.lit(policy_id))
-    pol = pol.select(
-        "policy_id",
-        F.col("bonus_rate").cast("decimal(9,6)").alias("_rate"),
-        F.col("min_activities").alias("_min"),
-        (F.col("daily_cost").cast("decimal(12,2)") * F.col("wellness_days")).alias("_per_person"),
-    )
-    q = qualified_employees(tables.employees(spark, data_dir)).withColumn("policy_id", F.lit(policy_id).cast("long"))
-    counts = trailing_counts(tables.activities(spark, data_dir), DEFAULT_AS_OF)
-    j = q.join(F.broadcast(pol), "policy_id").join(counts, "employee_id", "left")
-    n = F.coalesce(F.col("activity_count_12m"), F.lit(0)).cast("long")
-    well = n >= F.col("_min")
-    bonus = F.when(F.col("bonus_eligible"), F.col("gross_salary") * F.col("_rate")).otherwise(F.lit(0)).cast(COST)
-    wcost = F.when(well, F.col("_per_person")).otherwise(F.lit(0)).cast(COST)
-    return j.select(
-        "policy_id", "employee_id", "gross_salary", "bonus_eligible",
-        well.alias("wellness_eligible"), n.alias("activity_count_12m"),
-        bonus.alias("bonus_cost"), wcost.alias("wellness_cost"),
-        (bonus + wcost).cast(COST).alias("total_cost"),
-    )
+    policy = load_policy(spark, data_dir, policy_id)
+    costs = cost_models(spark, data_dir, policy or REFERENCE_POLICY)
+    out = costs.select(F.lit(policy_id).cast("long").alias("policy_id"), *COST_COLUMNS)
+    return out if policy is not None else out.where(F.lit(False))
 
 
 def cost_rollup_mode_salary_band(spark: SparkSession, data_dir: str) -> DataFrame:
