@@ -55,9 +55,10 @@ def attach_canonical(df, label_col: str, out_col: str = "canonical"):
     back (null-safe); the label table is broadcast only after its size has
     been counted and checked.
     """
+    from perkline.operators.joins import broadcast_if_small
+
     labels = df.select(F.col(label_col).alias("_raw")).distinct()
     labels = labels.withColumn(out_col, canonical_label("_raw"))
-    n = labels.count()
-    side = F.broadcast(labels) if n <= MAX_BROADCAST_LABELS else labels
+    side = broadcast_if_small(labels, MAX_BROADCAST_LABELS, "label table")
     joined = df.join(side, df[label_col].eqNullSafe(side["_raw"]), "left")
     return joined.drop("_raw")

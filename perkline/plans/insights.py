@@ -20,6 +20,7 @@ from perkline.functions.labels import attach_canonical
 from perkline.functions.money import COST, dec, to_money
 from perkline.operators import rules
 from perkline.operators.activities import dedup_activities, window_runs
+from perkline.operators.joins import broadcast_if_small
 from perkline.policy import DEFAULT_AS_OF, REFERENCE_POLICY, Policy
 from perkline.sources import tables
 
@@ -211,11 +212,15 @@ def activity_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     base = attach_canonical(base, "activity_type", "canonical_type")
     measures = ["speed_kmh", "kcal_per_min", "duration_min"]
-    med = base.groupBy("canonical_type").agg(
-        *[F.percentile_approx(F.col(m).cast("double"), 0.5, 10000).alias(f"med_{m}") for m in measures])
+    # One row per sport: broadcast after a size check, since the records'
+    # sport column is heavily skewed.
+    med = broadcast_if_small(base.groupBy("canonical_type").agg(
+        *[F.percentile_approx(F.col(m).cast("double"), 0.5, 10000).alias(f"med_{m}") for m in measures]),
+        what="per-sport medians")
     with_med = base.join(med, base["canonical_type"].eqNullSafe(med["canonical_type"]), "left").drop(med["canonical_type"])
-    mad = with_med.groupBy("canonical_type").agg(
-        *[F.percentile_approx(F.abs(F.col(m) - F.col(f"med_{m}")), 0.5, 10000).alias(f"mad_{m}") for m in measures])
+    mad = broadcast_if_small(with_med.groupBy("canonical_type").agg(
+        *[F.percentile_approx(F.abs(F.col(m) - F.col(f"med_{m}")), 0.5, 10000).alias(f"mad_{m}") for m in measures]),
+        what="per-sport deviations")
     scored = with_med.join(mad, with_med["canonical_type"].eqNullSafe(mad["canonical_type"]), "left") \
         .drop(mad["canonical_type"])
     zs = {}
