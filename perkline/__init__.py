@@ -16,6 +16,6 @@ Sub-packages:
 * ``streaming``  -- Structured Streaming jobs over the activity log and HR feed
 """
 
-from perkline.policy import Policy, REFERENCE_POLICY
+from perkline.policy import Policy, DEFAULT_POLICY
 
-__all__ = ["Policy", "REFERENCE_POLICY"]
+__all__ = ["Policy", "DEFAULT_POLICY"]

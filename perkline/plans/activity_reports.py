@@ -23,7 +23,7 @@ from perkline.functions.dates import (
 from perkline.functions.labels import canonical_label
 from perkline.functions.text import normalize_key
 from perkline.operators.activities import dedup_activities, duplicate_report, near_duplicates, window_runs
-from perkline.policy import DEFAULT_AS_OF, DEFAULT_SPORTS, REFERENCE_POLICY
+from perkline.policy import DEFAULT_AS_OF, DEFAULT_SPORTS, DEFAULT_POLICY
 from perkline.sources import tables
 
 
@@ -353,7 +353,7 @@ def activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wellness_progress(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Progress toward the wellness threshold over the trailing twelve months."""
-    t = REFERENCE_POLICY.min_activities
+    t = DEFAULT_POLICY.min_activities
     start = months_back(as_of, 12)
     a = _acts(spark, data_dir).where(
         (F.col("activity_date") >= date_lit(start)) & (F.col("activity_date") <= date_lit(as_of))
@@ -377,7 +377,7 @@ def monthly_benefit_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     and joined to those counts.
     """
     runs = monthly_run_dates(SNAPSHOT_FIRST, SNAPSHOT_LAST)
-    t = REFERENCE_POLICY.min_activities
+    t = DEFAULT_POLICY.min_activities
     a = _acts(spark, data_dir).where(F.col("employee_id").isNotNull() & F.col("activity_date").isNotNull())
     counts = a.select("employee_id", F.explode(window_runs("activity_date", runs)).alias("run_date")) \
         .groupBy("run_date", "employee_id").agg(F.count(F.lit(1)).alias("n"))
@@ -396,7 +396,7 @@ def wellness_first_eligible_date(spark: SparkSession, data_dir: str) -> DataFram
     months back is 365 or 366 days, so both frames are computed and the right
     one picked per day.
     """
-    t = REFERENCE_POLICY.min_activities
+    t = DEFAULT_POLICY.min_activities
     d = dedup_activities(_acts(spark, data_dir), ["employee_id", "activity_date"]).where(
         F.col("employee_id").isNotNull() & F.col("activity_date").isNotNull())
     daily = d.groupBy("employee_id", "activity_date").agg(F.count(F.lit(1)).alias("n")) \
@@ -456,7 +456,7 @@ def late_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_data_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """(run, employee) pairs whose eligibility changes once late records count."""
     runs = monthly_run_dates(LATE_FIRST, LATE_LAST)
-    t = REFERENCE_POLICY.min_activities
+    t = DEFAULT_POLICY.min_activities
     d = dedup_activities(_acts(spark, data_dir), ["employee_id", "activity_date", "logged_at"]).where(
         F.col("employee_id").isNotNull() & F.col("activity_date").isNotNull())
     exploded = d.select("employee_id", "logged_at", F.explode(window_runs("activity_date", runs)).alias("run_date")) \

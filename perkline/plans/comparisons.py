@@ -12,7 +12,7 @@ from perkline.functions.text import normalize_key
 from perkline.operators import rules
 from perkline.plans.costs import trailing_counts
 from perkline.plans.payroll import conform_roster, payroll_activity_counts
-from perkline.policy import DEFAULT_AS_OF, REFERENCE_POLICY, Policy
+from perkline.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
 from perkline.sources import tables
 
 
@@ -54,7 +54,7 @@ def _cost_parts(policy: Policy) -> tuple[Column, Column, Column, Column]:
     return eligible, wellness, bonus, total
 
 
-def both_paths(employees: DataFrame, activities: DataFrame, policy: Policy = REFERENCE_POLICY,
+def both_paths(employees: DataFrame, activities: DataFrame, policy: Policy = DEFAULT_POLICY,
                as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Per roster row: the payroll results and the cost results."""
     base = roster_with_counts(employees, activities, as_of, policy.window_months)

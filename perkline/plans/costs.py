@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkline.functions.dates import date_lit
-from perkline.functions.money import CENTS, COST, MONEY, TOTAL, dec, sum_or_zero, to_money
+from perkline.functions.money import CENTS, TOTAL, dec, sum_or_zero, to_money
 from perkline.operators import rules
 from perkline.operators.conform import require_columns
-from perkline.policy import DEFAULT_AS_OF, REFERENCE_POLICY, Policy
+from perkline.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
 from perkline.session import table_path
 from perkline.sources import tables
 
@@ -88,7 +88,7 @@ def trailing_counts(activities: DataFrame, as_of: dt.date, months: int = 12) ->
     )
 
 
-def costs_from_counts(qualified: DataFrame, counts: DataFrame, policy: Policy = REFERENCE_POLICY) -> DataFrame:
+def costs_from_counts(qualified: DataFrame, counts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     joined = qualified.join(counts, "employee_id", "left")
     n = F.coalesce(F.col("activity_count_12m"), F.lit(0)).cast("long")
     return (
@@ -107,14 +107,14 @@ def costs_from_counts(qualified: DataFrame, counts: DataFrame, policy: Policy =
 def benefit_costs(
     qualified: DataFrame,
     activities: DataFrame,
-    policy: Policy = REFERENCE_POLICY,
+    policy: Policy = DEFAULT_POLICY,
     as_of: dt.date = DEFAULT_AS_OF,
 ) -> DataFrame:
     """One cost row per qualified roster row."""
     return costs_from_counts(qualified, trailing_counts(activities, as_of, policy.window_months), policy)
 
 
-def cost_models(spark: SparkSession, data_dir: str, policy: Policy = REFERENCE_POLICY,
+def cost_models(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY,
                 as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The cost table as a lazy plan (no tables written)."""
     q = qualified_employees(tables.employees(spark, data_dir))
@@ -140,7 +140,7 @@ def check_max_budget(df: DataFrame, column: str, limit) -> DataFrame:
     return df.agg(total).where(F.col("total") > dec(limit, CENTS))
 
 
-def quality_report(qualified: DataFrame, costs: DataFrame, policy: Policy = REFERENCE_POLICY) -> DataFrame:
+def quality_report(qualified: DataFrame, costs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Five assertions, one row each, with their failure counts.
 
     The three row-level checks share one aggregation pass; uniqueness needs a
@@ -203,7 +203,7 @@ def run_cost_models(
     activities: DataFrame,
     qualified_target: str,
     costs_target: str,
-    policy: Policy = REFERENCE_POLICY,
+    policy: Policy = DEFAULT_POLICY,
     as_of: dt.date = DEFAULT_AS_OF,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Write the qualified roster, then the cost table built from the written
@@ -242,7 +242,7 @@ def quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def budget_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return budget_check(cost_models(spark, data_dir), REFERENCE_POLICY.max_total_cost)
+    return budget_check(cost_models(spark, data_dir), DEFAULT_POLICY.max_total_cost)
 
 
 def load_policy(spark: SparkSession, data_dir: str, policy_id: int) -> Policy | None:
@@ -256,12 +256,12 @@ def load_policy(spark: SparkSession, data_dir: str, policy_id: int) -> Policy |
 def benefit_costs_for_policy(spark: SparkSession, data_dir: str, policy_id: int = 3) -> DataFrame:
     """Cost table under one row of the policy table.
 
-    The policy's rate, threshold, days and daily cost replace the reference
+    The policy's rate, threshold, days and daily cost replace the default
     parameters; its caps, start date and budget are not used.  An unknown id
     gives no rows.
     """
     policy = load_policy(spark, data_dir, policy_id)
-    costs = cost_models(spark, data_dir, policy or REFERENCE_POLICY)
+    costs = cost_models(spark, data_dir, policy or DEFAULT_POLICY)
     out = costs.select(F.lit(policy_id).cast("long").alias("policy_id"), *COST_COLUMNS)
     return out if policy is not None else out.where(F.lit(False))
 
@@ -287,7 +287,7 @@ def cost_rollup_mode_salary_band(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def costs_with_status(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF,
-                      policy: Policy = REFERENCE_POLICY) -> DataFrame:
+                      policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Cost rows that also carry the qualified row's status and mode."""
     q = qualified_employees(tables.employees(spark, data_dir))
     counts = trailing_counts(tables.activities(spark, data_dir), as_of, policy.window_months)

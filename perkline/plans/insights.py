@@ -12,16 +12,16 @@ import datetime as dt
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkline.functions.dates import date_lit, monthly_run_dates, months_back, week_monday
 from perkline.functions.labels import attach_canonical
-from perkline.functions.money import COST, dec, to_money
+from perkline.functions.money import to_money
 from perkline.operators import rules
 from perkline.operators.activities import dedup_activities, window_runs
 from perkline.operators.joins import broadcast_if_small
-from perkline.policy import DEFAULT_AS_OF, REFERENCE_POLICY, Policy
+from perkline.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
 from perkline.sources import tables
 
 # -- cost forecast -----------------------------------------------------------
@@ -33,7 +33,7 @@ FORECAST_HORIZON = 3
 def _policy_row(spark: SparkSession, data_dir: str, policy_id: int = 1) -> Policy:
     """One policy's parameters (one row of the policy table, by unique id)."""
     rows = tables.benefit_policies(spark, data_dir).where(F.col("policy_id") == policy_id).limit(1).collect()
-    return Policy.from_row(rows[0]) if rows else REFERENCE_POLICY
+    return Policy.from_row(rows[0]) if rows else DEFAULT_POLICY
 
 
 def monthly_cost_history(employees: DataFrame, activities: DataFrame, run_dates: list[dt.date],
@@ -113,7 +113,7 @@ def wellness_eligibility_forecast(spark: SparkSession, data_dir: str,
     past, so every row also carries the actual outcome for evaluation.
     """
     start, end = window
-    t = REFERENCE_POLICY.min_activities
+    t = DEFAULT_POLICY.min_activities
     d = dedup_activities(tables.activities(spark, data_dir), ["employee_id", "activity_date", "logged_at"]).where(
         F.col("employee_id").isNotNull() & F.col("activity_date").isNotNull())
     prior_start = months_back(start, 12)
@@ -172,7 +172,8 @@ def activity_features(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAU
 def employee_activity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """K-means segments of employees by activity profile (MLlib, seeded)."""
     feats = activity_features(spark, data_dir)
-    logged = feats.select("employee_id", *[F.log1p(F.col(c).cast("double")).alias(c) for c in CLUSTER_FEATURES])
+    logged = feats.select("employee_id", *[F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))).alias(c)
+                                           for c in CLUSTER_FEATURES])
     vec = VectorAssembler(inputCols=CLUSTER_FEATURES, outputCol="raw").transform(logged)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
     # K-means passes over its input once per iteration: keep the (one row per

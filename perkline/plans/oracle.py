@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return.
+"""Expected-result SQL (DuckDB dialect) stating what some queries return.
 
 Each ``sql/<query>.sql`` file reads the input tables as views named after
 them and computes the query's exact result independently of Spark; the

@@ -8,11 +8,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkline.functions.money import COST, TOTAL, as_cents, dec, sum_or_zero, to_money
+from perkline.functions.money import TOTAL, as_cents, dec, sum_or_zero, to_money
 from perkline.operators import rules
 from perkline.plans.comparisons import roster_with_counts
 from perkline.plans.costs import cost_models
-from perkline.policy import REFERENCE_POLICY, Policy
+from perkline.policy import DEFAULT_POLICY, Policy
 from perkline.sources import tables
 
 # The sweep prices each policy with its own aggregate expressions in a single
@@ -81,7 +81,7 @@ RATE_MAX_STEPS = 2000  # rates 0.0000 .. 0.2000
 
 
 def budget_rate_search(spark: SparkSession, data_dir: str,
-                       budget: Decimal = REFERENCE_POLICY.max_total_cost) -> DataFrame:
+                       budget: Decimal = DEFAULT_POLICY.max_total_cost) -> DataFrame:
     """Largest bonus rate on a 0.0001 grid whose total cost fits the budget.
 
     The total cost is exactly linear in the rate: cost(r) = r*S + W, where S
@@ -127,7 +127,7 @@ MAX_THRESHOLD = 400
 
 
 def activity_threshold_search(spark: SparkSession, data_dir: str,
-                              budget: Decimal = REFERENCE_POLICY.max_total_cost) -> DataFrame:
+                              budget: Decimal = DEFAULT_POLICY.max_total_cost) -> DataFrame:
     """Smallest wellness threshold in 1..400 whose total cost fits the budget.
 
     cost(t) = bonus + per_person * N(t), N(t) being the priced rows with at
@@ -135,7 +135,7 @@ def activity_threshold_search(spark: SparkSession, data_dir: str,
     the per-threshold expansion is bounded by 400*401 rows whatever the data
     size; the bonus sum is spread over the same grid and both are summed per t.
     """
-    policy = REFERENCE_POLICY
+    policy = DEFAULT_POLICY
     costs = cost_models(spark, data_dir, policy)
     priced = F.col("total_cost").isNotNull()
     clamp = F.least(F.col("activity_count_12m"), F.lit(MAX_THRESHOLD + 1))

@@ -8,10 +8,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkline.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, month_start, monthly_run_dates, ts_lit, utc_instant
+from perkline.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, month_start, monthly_run_dates, ts_lit
 from perkline.functions.text import normalize_key
 from perkline.plans.payroll import PAYROLL_COLUMNS, conform_roster, payroll_activity_counts, payroll_from_counts
-from perkline.policy import REFERENCE_POLICY
+from perkline.policy import DEFAULT_POLICY
 from perkline.session import cut_lineage, run_table_path, table_path
 from perkline.sources import files, tables
 
@@ -62,7 +62,7 @@ def _run_instant(run_date) -> F.Column:
 
 
 def payroll_history(employees: DataFrame, activities: DataFrame, run_dates: list[dt.date],
-                    policy=REFERENCE_POLICY) -> DataFrame:
+                    policy=DEFAULT_POLICY) -> DataFrame:
     """Payroll rows for every run date from activities logged before each run.
 
     Each typed record is expanded to the runs it precedes (at most one per
@@ -130,7 +130,7 @@ def payroll_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     updated = affected.withColumn("changed", delta_n > 0) \
         .withColumn("_n", (F.col("activity_count") + delta_n).cast("long")) \
         .withColumn("activity_count", F.col("_n")) \
-        .withColumn("wellness_eligible", F.col("_n") >= F.lit(REFERENCE_POLICY.min_activities)) \
+        .withColumn("wellness_eligible", F.col("_n") >= F.lit(DEFAULT_POLICY.min_activities)) \
         .select(*current.columns)
     files.write_partitions(cut_lineage(updated), target, "bucket")
     return spark.read.parquet(target).select(*PAYROLL_COLUMNS, "changed")

@@ -72,7 +72,7 @@ class Policy:
         )
 
 
-REFERENCE_POLICY = Policy(policy_id=1, policy_name="reference")
+DEFAULT_POLICY = Policy(policy_id=1, policy_name="reference")
 
 # Run date the monthly cost models are priced at when none is given.
 DEFAULT_AS_OF = _dt.date(2025, 6, 15)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from perkline.functions.dates import date_lit, utc_midnight
 from perkline.operators.topk import smallest_k_per_key
-from perkline.policy import REFERENCE_POLICY
+from perkline.policy import DEFAULT_POLICY
 from perkline.session import checkpoint_root, table_path
 from perkline.sources.tables import ACTIVITIES, ACTIVITY_COLUMNS
 from perkline.streaming.sources import folder_stream, table_stream
@@ -100,7 +100,7 @@ def wellness_view(state: DataFrame, threshold: int) -> DataFrame:
 
 def run_wellness(spark: SparkSession, deduped_source: str, target: str, checkpoint: str,
                  window_start: dt.date = WELLNESS_WINDOW_START,
-                 threshold: int = REFERENCE_POLICY.min_activities) -> DataFrame:
+                 threshold: int = DEFAULT_POLICY.min_activities) -> DataFrame:
     """Stream deduplicated records into the versioned wellness state."""
     table = VersionedTable(spark, target)
     table.initialise(spark.createDataFrame([], WELLNESS_STATE))

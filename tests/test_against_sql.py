@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns the same multiset of rows as
+"""Every query that has expected-result SQL returns the same multiset of rows as
 DuckDB running that SQL over the same tables."""
 
 import pytest

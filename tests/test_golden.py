@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from perkline.operators.conform import MissingColumnsError
 from perkline.plans.costs import benefit_costs, qualified_employees, quality_report
 from perkline.plans.payroll import payout_summary, payroll
-from perkline.policy import REFERENCE_POLICY
+from perkline.policy import DEFAULT_POLICY
 
 AS_OF = dt.date(2024, 12, 31)
 RECENT, OLD = dt.date(2023, 12, 31), dt.date(2023, 12, 30)
@@ -99,7 +99,7 @@ EXPECTED_COSTS = {
 def test_costs_golden(spark):
     q = qualified_employees(_employees(spark))
     status = {r.employee_id: r.commute_status for r in q.collect()}
-    costs = benefit_costs(q, _activities(spark), REFERENCE_POLICY, AS_OF).collect()
+    costs = benefit_costs(q, _activities(spark), DEFAULT_POLICY, AS_OF).collect()
     got = {}
     for r in costs:
         dec = [None if v is None else str(v.normalize() if v != 0 else Decimal(0))
@@ -113,7 +113,7 @@ def test_costs_golden(spark):
 
 def test_quality_golden(spark):
     q = qualified_employees(_employees(spark))
-    costs = benefit_costs(q, _activities(spark), REFERENCE_POLICY, AS_OF)
+    costs = benefit_costs(q, _activities(spark), DEFAULT_POLICY, AS_OF)
     report = {r.check_name: r.failures for r in quality_report(q, costs).collect()}
     assert report == {"employee_id_not_null": 0, "employee_id_unique": 0, "gross_salary_not_null": 1,
                       "gross_salary_positive": 0, "total_cost_budget": 0}
@@ -121,11 +121,11 @@ def test_quality_golden(spark):
 
 def test_budget_boundary(spark):
     q = qualified_employees(_employees(spark))
-    costs = benefit_costs(q, _activities(spark), REFERENCE_POLICY, AS_OF)
+    costs = benefit_costs(q, _activities(spark), DEFAULT_POLICY, AS_OF)
     at = {r.check_name: r.failures for r in
-          quality_report(q, costs, REFERENCE_POLICY.with_(max_total_cost=Decimal("16000.125"))).collect()}
+          quality_report(q, costs, DEFAULT_POLICY.with_(max_total_cost=Decimal("16000.125"))).collect()}
     below = {r.check_name: r.failures for r in
-             quality_report(q, costs, REFERENCE_POLICY.with_(max_total_cost=Decimal("16000"))).collect()}
+             quality_report(q, costs, DEFAULT_POLICY.with_(max_total_cost=Decimal("16000"))).collect()}
     assert at["total_cost_budget"] == 0 and below["total_cost_budget"] == 1
 
 
@@ -147,7 +147,7 @@ def test_activity_after_as_of_counts_on_both_paths(spark):
         [("late", "2", dt.date(2025, 3, 1), "Course", dt.datetime(2025, 3, 1))], ACT_SCHEMA))
     pay = {r.employee_id: r.activity_count for r in payroll(_employees(spark), acts).collect()}
     cost = {r.employee_id: r.activity_count_12m for r in
-            benefit_costs(qualified_employees(_employees(spark)), acts, REFERENCE_POLICY, AS_OF).collect()}
+            benefit_costs(qualified_employees(_employees(spark)), acts, DEFAULT_POLICY, AS_OF).collect()}
     assert pay["2"] == 15 and cost["2"] == 15
 
 
@@ -155,7 +155,7 @@ def test_case_only_key_match_is_payroll_only(spark):
     emp = spark.createDataFrame([("AB1", Decimal("30000"), None, "Marche", 1.0)], EMP_SCHEMA)
     acts = spark.createDataFrame([("x", "ab1", RECENT, "Course", dt.datetime(2024, 1, 1))], ACT_SCHEMA)
     pay = payroll(emp, acts).first()
-    cost = benefit_costs(qualified_employees(emp), acts, REFERENCE_POLICY, AS_OF).first()
+    cost = benefit_costs(qualified_employees(emp), acts, DEFAULT_POLICY, AS_OF).first()
     assert pay.employee_id == "ab1" and pay.activity_count == 1 and cost.activity_count_12m == 0
 
 
@@ -174,7 +174,7 @@ def test_repeated_key_rows(spark):
     q = qualified_employees(emp)
     assert q.where(F.col("employee_id") == "1").count() == 2
     report = {r.check_name: r.failures for r in
-              quality_report(q, benefit_costs(q, acts, REFERENCE_POLICY, AS_OF)).collect()}
+              quality_report(q, benefit_costs(q, acts, DEFAULT_POLICY, AS_OF)).collect()}
     assert report["employee_id_unique"] == 1
 
 
