@@ -40,3 +40,11 @@ def rename_present(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Rename the columns of ``mapping`` that exist; others are ignored."""
     present = {k: v for k, v in mapping.items() if k in df.columns}
     return df.withColumnsRenamed(present) if present else df
+
+
+def normalize_headers(df: DataFrame, rule: str) -> DataFrame:
+    """Rename every column by a header-cleaning rule (``ascii`` or ``unicode``)."""
+    from perkline.functions.headers import clean_ascii_text, clean_unicode_text
+
+    clean = {"ascii": clean_ascii_text, "unicode": clean_unicode_text}[rule]
+    return df.toDF(*[clean(c) for c in df.columns])

@@ -64,3 +64,39 @@ def activity_generation_job(spark: SparkSession, data_dir: str, seed: int = DEFA
     target = table_path(spark, "generated_activities")
     files.write_csv(generate_activities(spark, source_fallback(spark, data_dir), DEFAULT_AS_OF, seed), target)
     return files.read_csv(spark, target, GENERATED_SCHEMA)
+
+
+def generation_sources_from_csv(spark: SparkSession, roster_path: str, sports_path: str) -> DataFrame:
+    """Keys and sports from the roster and declared-sports exports.
+
+    Both are read tolerantly (lines with surplus fields are skipped) and
+    cleaned with the unicode header rule; the roster must have key and
+    salary.  A missing file gives the fallback lists; any other read error
+    stops the run.
+    """
+    from pyspark.errors import AnalysisException
+
+    from perkline.functions.headers import SPORTS_RENAMES
+    from perkline.operators.conform import normalize_headers, rename_present, require_columns
+    from perkline.sources.csv_files import read_latin1_csv
+
+    try:
+        roster = rename_present(normalize_headers(read_latin1_csv(spark, roster_path, True), "unicode"),
+                                {"id_salarié": "employee_id"})
+        sports = rename_present(normalize_headers(read_latin1_csv(spark, sports_path, True), "unicode"),
+                                SPORTS_RENAMES)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return generation_sources(spark, None, None)
+    require_columns(roster, ["employee_id", "salaire_brut"], "roster")
+    require_columns(sports, ["sport"], "declared sports")
+    return generation_sources(spark, roster, sports)
+
+
+def generate_from_csv(spark: SparkSession, roster_path: str, sports_path: str, target: str,
+                      as_of: dt.date = DEFAULT_AS_OF, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Generate stand-in records from the exports and write them as CSV."""
+    files.write_csv(generate_activities(spark, generation_sources_from_csv(spark, roster_path, sports_path),
+                                        as_of, seed), target)
+    return files.read_csv(spark, target, GENERATED_SCHEMA)

@@ -63,3 +63,29 @@ def benefit_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, EXPORT_LINES)
+
+
+def read_source(spark: SparkSession, source: str) -> DataFrame:
+    """A stored table by name: a Parquet path, or a catalog table name."""
+    if "/" in source or source.endswith(".parquet"):
+        return spark.read.parquet(source)
+    return spark.table(source)
+
+
+def write_table(df: DataFrame, target: str, fmt: str = "parquet", jdbc: dict | None = None) -> None:
+    """Replace ``target`` with ``df``.
+
+    ``target`` is a path (Parquet or another file format), a catalog table
+    name (``fmt="table"``), or a JDBC table (``fmt="jdbc"`` with connection
+    options such as ``url``, ``user``, ``password``, ``driver``, ``batchsize``
+    and ``createTableColumnTypes``, supplied by the caller).  JDBC writes
+    commit per partition, so a failed write can leave part of the rows.
+    """
+    w = df.write.mode("overwrite")
+    if fmt == "table":
+        w.saveAsTable(target)
+    elif fmt == "jdbc":
+        opts = dict(jdbc or {})
+        w.options(**opts).jdbc(opts.pop("url"), target)
+    else:
+        w.format(fmt).save(target)
