@@ -1,15 +1,22 @@
-"""Run one job from the command line.
+"""Run jobs from the command line.
 
+    python -m perkline --list
     python -m perkline JOB DATA_DIR [--out PATH] [--show N]
+    python -m perkline payroll-csv ROSTER.csv ACTIVITIES.csv --out PAYROLL_TABLE
+    python -m perkline generate-csv ROSTER.csv SPORTS.csv --out ACTIVITIES_FOLDER [--seed N]
 
 ``DATA_DIR`` holds the input tables as ``<name>.parquet``.  With ``--out``
-the result is written there as Parquet; otherwise ``--show`` rows are
-printed.  ``python -m perkline --list`` lists the jobs.
+a job's result is written there as Parquet; otherwise ``--show`` rows are
+printed.  ``payroll-csv`` runs the monthly payroll over the roster
+(Latin-1, ';') and activity (UTF-8, ',') exports, overwrites the payroll
+table and prints the run summary; ``generate-csv`` writes seeded stand-in
+activity records as a CSV folder.
 """
 
 from __future__ import annotations
 
 import argparse
+import json
 import sys
 
 from pyspark.sql import SparkSession
@@ -20,18 +27,32 @@ from perkline.registry import QUERIES
 def main(argv: list[str] | None = None) -> int:
     ap = argparse.ArgumentParser(prog="perkline", description="Employee-benefit jobs on Spark.")
     ap.add_argument("job", nargs="?")
-    ap.add_argument("data_dir", nargs="?")
+    ap.add_argument("inputs", nargs="*")
     ap.add_argument("--out")
     ap.add_argument("--show", type=int, default=20)
+    ap.add_argument("--seed", type=int, default=42)
     ap.add_argument("--list", action="store_true")
     args = ap.parse_args(argv)
     if args.list or not args.job:
-        print("\n".join(sorted(QUERIES)))
+        print("\n".join(sorted(QUERIES) + ["payroll-csv", "generate-csv"]))
         return 0
-    if args.job not in QUERIES or not args.data_dir:
-        ap.error("give a job name (see --list) and the folder holding the input tables")
     spark = SparkSession.builder.appName(f"perkline-{args.job}").getOrCreate()
-    df = QUERIES[args.job](spark, args.data_dir)
+    if args.job in ("payroll-csv", "generate-csv"):
+        if len(args.inputs) != 2 or not args.out:
+            ap.error(f"{args.job} needs two CSV paths and --out")
+        if args.job == "payroll-csv":
+            from perkline.plans.payroll import run_payroll_from_csv
+
+            run = run_payroll_from_csv(spark, args.inputs[0], args.inputs[1], args.out, publish=lambda s: None)
+            print(json.dumps({"stage_counts": run.stage_counts, "summary": run.summary}, default=str))
+        else:
+            from perkline.plans.generation import generate_from_csv
+
+            generate_from_csv(spark, args.inputs[0], args.inputs[1], args.out, seed=args.seed)
+        return 0
+    if args.job not in QUERIES or len(args.inputs) != 1:
+        ap.error("give a job name (see --list) and the folder holding the input tables")
+    df = QUERIES[args.job](spark, args.inputs[0])
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     else:

@@ -388,16 +388,16 @@ def monthly_benefit_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("run_date", "employee_id", n.alias("activity_count_12m"), (n >= t).alias("wellness_eligible"))
 
 
-def wellness_first_eligible_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First day the trailing twelve-month count reached the threshold.
+def first_eligible_dates(activities: DataFrame, threshold: int = DEFAULT_POLICY.min_activities) -> DataFrame:
+    """Per activity key: the first activity date whose trailing twelve-month
+    count (deduplicated records) reached ``threshold``, and that count.
 
     Records are reduced to one row per (key, day) first; the trailing count at
     each active day is a range window over day numbers.  Twelve calendar
     months back is 365 or 366 days, so both frames are computed and the right
-    one picked per day.
+    one picked per day.  Keys that never reach the threshold are absent.
     """
-    t = DEFAULT_POLICY.min_activities
-    d = dedup_activities(_acts(spark, data_dir), ["employee_id", "activity_date"]).where(
+    d = dedup_activities(activities, ["employee_id", "activity_date"]).where(
         F.col("employee_id").isNotNull() & F.col("activity_date").isNotNull())
     daily = d.groupBy("employee_id", "activity_date").agg(F.count(F.lit(1)).alias("n")) \
         .withColumn("_day", F.unix_date("activity_date"))
@@ -406,11 +406,17 @@ def wellness_first_eligible_date(spark: SparkSession, data_dir: str) -> DataFram
     daily = daily.withColumn("_n365", F.sum("n").over(base.rangeBetween(-365, 0))) \
         .withColumn("_n366", F.sum("n").over(base.rangeBetween(-366, 0))) \
         .withColumn("n12", F.when(span == 366, F.col("_n366")).otherwise(F.col("_n365")))
-    first = daily.where(F.col("n12") >= t).groupBy("employee_id").agg(
+    first = daily.where(F.col("n12") >= threshold).groupBy("employee_id").agg(
         F.min_by(F.struct("activity_date", "n12"), F.col("activity_date")).alias("_f"))
-    out = _roster_keys(spark, data_dir).join(first, "employee_id", "left")
-    return out.select("employee_id", F.col("_f.activity_date").alias("first_eligible_date"),
-                      F.col("_f.n12").cast("long").alias("count_on_that_date"))
+    return first.select("employee_id", F.col("_f.activity_date").alias("first_eligible_date"),
+                        F.col("_f.n12").cast("long").alias("count_on_that_date"))
+
+
+def wellness_first_eligible_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First day each roster key's trailing twelve-month count reached the
+    wellness threshold (null when it never did)."""
+    first = first_eligible_dates(_acts(spark, data_dir))
+    return _roster_keys(spark, data_dir).join(first, "employee_id", "left")
 
 
 LATE_FIRST, LATE_LAST = dt.date(2024, 7, 15), dt.date(2025, 6, 15)

@@ -36,13 +36,13 @@ def roster_with_counts(employees: DataFrame, activities: DataFrame, as_of: dt.da
     )
 
 
-def _payroll_bonus(policy: Policy) -> tuple[Column, Column]:
+def _payroll_bonus(policy: Policy) -> tuple[Column, Column, Column]:
     from perkline.functions.money import round_money
 
     salary = F.col("gross_salary").cast("double")
     eligible = rules.bonus_eligible_distance("commute_mode", "commute_km", policy)
-    bonus = round_money(F.when(eligible, salary * F.lit(float(policy.bonus_rate))).otherwise(F.lit(0.0)))
-    return eligible, bonus
+    raw = F.when(eligible, salary * F.lit(float(policy.bonus_rate))).otherwise(F.lit(0.0))
+    return eligible, round_money(raw), round_money(salary + raw)
 
 
 def _cost_parts(policy: Policy) -> tuple[Column, Column, Column, Column]:
@@ -58,7 +58,7 @@ def both_paths(employees: DataFrame, activities: DataFrame, policy: Policy = DEF
                as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Per roster row: the payroll results and the cost results."""
     base = roster_with_counts(employees, activities, as_of, policy.window_months)
-    p_ok, p_bonus = _payroll_bonus(policy)
+    p_ok, p_bonus, p_new = _payroll_bonus(policy)
     c_ok, c_well, c_bonus, c_total = _cost_parts(policy)
     return base.select(
         "employee_id", "commute_mode",
@@ -68,6 +68,7 @@ def both_paths(employees: DataFrame, activities: DataFrame, policy: Policy = DEF
         c_well.alias("cost_wellness_eligible"),
         "payroll_count", "cost_count",
         p_bonus.alias("payroll_bonus"),
+        p_new.alias("payroll_new_salary"),
         c_bonus.alias("cost_bonus"),
         rules.wellness_cost(c_well, policy).alias("cost_wellness"),
         c_total.alias("cost_total"),
@@ -129,3 +130,38 @@ def eligibility_by_commute_mode(spark: SparkSession, data_dir: str) -> DataFrame
         F.count_if("cost_bonus_eligible").cast("long").alias("cost_eligible"),
         sum_or_zero("cost_bonus", TOTAL).alias("cost_bonus"),
     )
+
+
+def _unique_roster_rows(emp: DataFrame) -> DataFrame:
+    once = emp.where(F.col("employee_id").isNotNull()).groupBy("employee_id").count() \
+        .where(F.col("count") == 1).select("employee_id")
+    return emp.join(once, "employee_id", "left_semi")
+
+
+def employee_benefit_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One benefit statement per employee for HR: both rule sets' results,
+    the activities still needed and the first date the wellness threshold was
+    reached.
+
+    Covers roster keys held by exactly one roster row (repeated keys are
+    listed by ``roster_duplicate_keys`` and need fixing first).  Cost figures
+    are priced at the default run date with the default policy;
+    ``activities_still_needed`` is the gap to the threshold on the cost rules'
+    trailing twelve-month count.
+    """
+    from perkline.plans.activity_reports import first_eligible_dates
+
+    acts = tables.activities(spark, data_dir)
+    rows = both_paths(_unique_roster_rows(tables.employees(spark, data_dir)), acts)
+    first = first_eligible_dates(acts)
+    t = DEFAULT_POLICY.min_activities
+    return rows.join(first, "employee_id", "left").select(
+        "employee_id", "commute_mode",
+        F.col("payroll_count").alias("payroll_activity_count"),
+        "payroll_bonus_eligible", "payroll_bonus", "payroll_new_salary",
+        F.col("cost_count").alias("activity_count_12m"),
+        "cost_bonus_eligible", F.col("cost_wellness_eligible").alias("wellness_eligible"),
+        F.greatest(F.lit(0), F.lit(t) - F.col("cost_count")).cast("long").alias("activities_still_needed"),
+        "first_eligible_date",
+        F.col("cost_total").alias("total_cost"),
+    )

@@ -38,6 +38,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "benefit_path_diff": comparisons.benefit_path_diff,
     "path_totals_reconciliation": comparisons.path_totals_reconciliation,
     "eligibility_by_commute_mode": comparisons.eligibility_by_commute_mode,
+    "employee_benefit_statement": comparisons.employee_benefit_statement,
     "activity_dedup": activity_reports.activity_dedup,
     "duplicate_activity_report": activity_reports.duplicate_activity_report,
     "near_duplicate_activities": activity_reports.near_duplicate_activities,

@@ -91,3 +91,28 @@ def test_quarantine_splits_every_row(spark, tables_dir):
     aq = QUERIES["activity_validation_quarantine"](spark, data_dir("odd"))
     aclean = spark.read.parquet(os.path.join(tables_dir, "activities_clean"))
     assert aq.count() + aclean.count() == tables.activities(spark, data_dir("odd")).count()
+
+
+def test_benefit_statement_agrees_with_the_source_queries(spark, tables_dir):
+    d = data_dir("odd")
+    st = {r.employee_id: r for r in QUERIES["employee_benefit_statement"](spark, d).collect()}
+    emp = tables.employees(spark, d).collect()
+    counts = {}
+    for r in emp:
+        counts[r.employee_id] = counts.get(r.employee_id, 0) + 1
+    unique = {k for k, n in counts.items() if k is not None and n == 1}
+    assert set(st) == unique
+    pay = {}
+    for r in QUERIES["payroll_job"](spark, d).collect():
+        pay.setdefault(r.employee_id, []).append(r)
+    cost = {r.employee_id: r for r in QUERIES["cost_models_job"](spark, d).collect() if r.employee_id in unique}
+    first = {r.employee_id: r.first_eligible_date for r in QUERIES["wellness_first_eligible_date"](spark, d).collect()}
+    for key, s in st.items():
+        p = [r for r in pay[key.lower()] if r.new_salary == s.payroll_new_salary][0]
+        assert (s.payroll_activity_count, s.payroll_bonus_eligible, s.payroll_bonus) == \
+            (p.activity_count, p.bonus_eligible, p.bonus_amount)
+        c = cost[key]
+        assert (s.activity_count_12m, s.cost_bonus_eligible, s.wellness_eligible, s.total_cost) == \
+            (c.activity_count_12m, c.bonus_eligible, c.wellness_eligible, c.total_cost)
+        assert s.activities_still_needed == max(0, 15 - c.activity_count_12m)
+        assert s.first_eligible_date == first[key]
