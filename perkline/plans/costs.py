@@ -52,8 +52,9 @@ def roster_self_join_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Qualified roster with the status attached by a key self-join.
 
     A key held by k rows yields k*k rows; the join shuffles both sides on the
-    key.  Kept for parity with the declared SQL model; Q2 of the quality
-    report flags the repeated keys that cause the multiplication.
+    key.  This is the behaviour of a cost model written as a key self-join;
+    the quality report's uniqueness check flags the repeated keys that cause
+    the multiplication.
     """
     emp = tables.employees(spark, data_dir)
     left = emp.select(
@@ -88,7 +89,12 @@ def trailing_counts(activities: DataFrame, as_of: dt.date, months: int = 12) ->
     )
 
 
-def costs_from_counts(qualified: DataFrame, counts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def costs_from_counts(qualified: DataFrame, counts: DataFrame, policy: Policy = DEFAULT_POLICY,
+                      keep: tuple[str, ...] = ()) -> DataFrame:
+    """Price qualified roster rows given per-key trailing counts.
+
+    ``keep`` names extra qualified columns to carry along (such as the
+    commute status for reports)."""
     joined = qualified.join(counts, "employee_id", "left")
     n = F.coalesce(F.col("activity_count_12m"), F.lit(0)).cast("long")
     return (
@@ -100,6 +106,7 @@ def costs_from_counts(qualified: DataFrame, counts: DataFrame, policy: Policy =
             "employee_id", "gross_salary", "bonus_eligible", "wellness_eligible", "activity_count_12m",
             "bonus_cost", "wellness_cost",
             rules.total_cost("bonus_cost", "wellness_cost").alias("total_cost"),
+            *keep,
         )
     )
 
@@ -291,12 +298,4 @@ def costs_with_status(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAU
     """Cost rows that also carry the qualified row's status and mode."""
     q = qualified_employees(tables.employees(spark, data_dir))
     counts = trailing_counts(tables.activities(spark, data_dir), as_of, policy.window_months)
-    joined = q.join(counts, "employee_id", "left")
-    n = F.coalesce(F.col("activity_count_12m"), F.lit(0)).cast("long")
-    return (
-        joined.withColumn("activity_count_12m", n)
-        .withColumn("wellness_eligible", rules.wellness_eligible("activity_count_12m", policy))
-        .withColumn("bonus_cost", rules.bonus_cost("gross_salary", "bonus_eligible", policy))
-        .withColumn("wellness_cost", rules.wellness_cost("wellness_eligible", policy))
-        .withColumn("total_cost", rules.total_cost("bonus_cost", "wellness_cost"))
-    )
+    return costs_from_counts(q, counts, policy, keep=("commute_status", "commute_mode"))
