@@ -95,3 +95,13 @@ def test_generation_from_csv_and_fallback(spark, tmp_path):
     fallback = {(r.kind, r.item_value) for r in
                 generation.generation_sources_from_csv(spark, roster, str(tmp_path / "nope.csv")).collect()}
     assert ("employee_id", "59019") in fallback and ("sport", "Marche") in fallback
+
+
+def test_write_table_and_read_source_round_trip(spark, tmp_path):
+    from perkline.sources.tables import read_source, write_table
+
+    df = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    target = str(tmp_path / "t")
+    write_table(df.limit(1), target)
+    write_table(df, target)
+    assert sorted(tuple(r) for r in read_source(spark, target).collect()) == [("a", 1), ("b", 2)]
