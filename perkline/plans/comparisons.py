@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from perkline.functions.money import COST, TOTAL, as_cents, sum_or_zero, to_money
 from perkline.functions.text import normalize_key
 from perkline.operators import rules
-from perkline.plans.costs import trailing_counts
-from perkline.plans.payroll import conform_roster, payroll_activity_counts
+from perkline.plans.payroll import conform_roster
 from perkline.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
 from perkline.sources import tables
 
@@ -21,18 +20,30 @@ def roster_with_counts(employees: DataFrame, activities: DataFrame, as_of: dt.da
     """Every roster row with both activity counts attached.
 
     ``payroll_count`` matches lower-cased keys over all dates and typed rows;
-    ``cost_count`` matches exact keys over the trailing window.  Both count
-    tables are aggregated before the joins, so each join is roster-sized.
+    ``cost_count`` matches exact keys over the trailing window.  One pass
+    over the log counts both per exact key (a partial aggregate), and a
+    second, key-sized aggregation groups the spellings of each lower-cased
+    key, so the log is read and shuffled once and the roster joins once.
     """
+    from perkline.functions.dates import date_lit, months_back
+
+    typed = F.col("activity_type").isNotNull() & (F.col("activity_type") != "")
+    recent = F.col("activity_date") >= date_lit(months_back(as_of, months))
+    per_key = activities.where(F.col("employee_id").isNotNull()).groupBy("employee_id").agg(
+        F.count_if(typed).alias("_p"), F.count_if(recent).alias("_c"))
+    # Per lower-cased key: the payroll count and, for the cost rules, the
+    # trailing count of each exact spelling (a handful of case variants).
+    per_lkey = per_key.groupBy(normalize_key("employee_id").alias("_lkey")).agg(
+        F.sum("_p").alias("_payroll"),
+        F.map_from_entries(F.collect_list(F.struct("employee_id", "_c"))).alias("_by_spelling"),
+    )
     roster = conform_roster(employees).withColumn("_lkey", normalize_key("employee_id"))
-    pc = payroll_activity_counts(activities).withColumnRenamed("employee_id", "_lkey")
-    cc = trailing_counts(activities, as_of, months)
     return (
-        roster.join(pc, "_lkey", "left")
-        .join(cc, "employee_id", "left")
-        .withColumn("payroll_count", F.coalesce(F.col("activity_count"), F.lit(0)).cast("long"))
-        .withColumn("cost_count", F.coalesce(F.col("activity_count_12m"), F.lit(0)).cast("long"))
-        .drop("activity_count", "activity_count_12m", "_lkey")
+        roster.join(per_lkey, "_lkey", "left")
+        .withColumn("payroll_count", F.coalesce(F.col("_payroll"), F.lit(0)).cast("long"))
+        .withColumn("cost_count",
+                    F.coalesce(F.try_element_at(F.col("_by_spelling"), F.col("employee_id")), F.lit(0)).cast("long"))
+        .drop("_payroll", "_by_spelling", "_lkey")
     )
 
 
