@@ -24,6 +24,7 @@ from perkline.functions.labels import canonical_label
 from perkline.functions.text import normalize_key
 from perkline.operators.activities import dedup_activities, duplicate_report, near_duplicates, window_runs
 from perkline.policy import DEFAULT_AS_OF, DEFAULT_SPORTS, DEFAULT_POLICY
+from perkline.session import cut_lineage
 from perkline.sources import tables
 
 
@@ -77,7 +78,9 @@ def top_active_employees(spark: SparkSession, data_dir: str, as_of: dt.date = DE
                 & (F.col("activity_date") >= date_lit(start)) & (F.col("activity_date") <= date_lit(as_of)))
         .groupBy("employee_id").agg(F.count(F.lit(1)).alias("activities"))
     )
-    top = counts.orderBy(F.col("activities").desc(), F.col("employee_id").asc()).limit(limit)
+    # The top rows are used twice below; materialise them (at most ``limit``
+    # rows) so the log is not ranked twice.
+    top = cut_lineage(counts.orderBy(F.col("activities").desc(), F.col("employee_id").asc()).limit(limit))
     in_roster = (
         _roster_keys(spark, data_dir).join(F.broadcast(top.select("employee_id")), "employee_id", "left_semi")
         .withColumn("in_roster", F.lit(True))
@@ -97,7 +100,8 @@ def activity_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct count value), so the ranking never sorts all keys.  The partial
     results are unioned and folded by one global aggregate.
     """
-    per_key = _acts(spark, data_dir).groupBy("employee_id").agg(F.count(F.lit(1)).alias("n"))
+    # Key-sized and used twice (per-key rows and their histogram).
+    per_key = cut_lineage(_acts(spark, data_dir).groupBy("employee_id").agg(F.count(F.lit(1)).alias("n")))
     named = F.col("employee_id").isNotNull()
     hist = per_key.where(named).groupBy("n").agg(F.count(F.lit(1)).alias("m"))
     w = Window.orderBy(F.col("n").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -443,14 +447,14 @@ def late_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.explode(window_runs("activity_date", runs)).alias("run_date"))
     missed = exploded.where(F.col("logged_at") >= _run_instant(F.col("run_date"))) \
         .withColumn("delay", F.datediff(utc_date("logged_at"), F.col("activity_date")))
-    hist = missed.groupBy("run_date", "delay").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("run_date").orderBy("delay").rowsBetween(Window.unboundedPreceding, 0)
-    hist = hist.withColumn("cum", F.sum("n").over(w)).withColumn("tot", F.sum("n").over(Window.partitionBy("run_date")))
-    med = hist.groupBy("run_date").agg(
-        F.max("tot").alias("missed_rows"),
-        F.min(F.when(F.col("cum") >= F.ceil(F.col("tot") / 2), F.col("delay"))).alias("median_delay_days"))
-    people = missed.groupBy("run_date").agg(F.count_distinct("employee_id").alias("employees_affected"))
-    out = _run_grid(runs).join(med, "run_date", "left").join(people, "run_date", "left")
+    # One aggregation per run: the exact median (discrete, position ceil(n/2))
+    # keeps one counter per distinct delay, so its memory is bounded.
+    per_run = missed.groupBy("run_date").agg(
+        F.count(F.lit(1)).alias("missed_rows"),
+        F.count_distinct("employee_id").alias("employees_affected"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delay)").alias("median_delay_days"),
+    )
+    out = _run_grid(runs).join(per_run, "run_date", "left")
     return out.select(
         "run_date",
         F.coalesce(F.col("missed_rows"), F.lit(0)).cast("long").alias("missed_rows"),

@@ -22,6 +22,7 @@ from perkline.operators import rules
 from perkline.operators.activities import dedup_activities, window_runs
 from perkline.operators.joins import broadcast_if_small
 from perkline.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
+from perkline.session import cut_lineage
 from perkline.sources import tables
 
 # -- cost forecast -----------------------------------------------------------
@@ -65,7 +66,10 @@ def cost_forecast_next_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     policy = _policy_row(spark, data_dir)
     runs = monthly_run_dates(*FORECAST_HISTORY)
-    hist = monthly_cost_history(tables.employees(spark, data_dir), tables.activities(spark, data_dir), runs, policy)
+    # One row per run date, used by the fit and as the actual rows: materialise
+    # it so the log is expanded and aggregated once.
+    hist = cut_lineage(monthly_cost_history(tables.employees(spark, data_dir), tables.activities(spark, data_dir),
+                                            runs, policy))
     x = F.months_between(F.col("run_date"), F.lit(runs[0])).cast("double")
     h = hist.withColumn("x", x)
 
@@ -211,7 +215,10 @@ def activity_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(ok, F.col("distance_km") * 60.0 / dur).alias("speed_kmh"),
         F.when(ok, F.col("calories_kcal") / dur).cast("double").alias("kcal_per_min"),
     )
-    base = attach_canonical(base, "activity_type", "canonical_type")
+    # The narrow scored base feeds three passes (medians, deviations, scores):
+    # materialise it once in the checkpoint folder instead of deduplicating
+    # the log three times.
+    base = cut_lineage(attach_canonical(base, "activity_type", "canonical_type"))
     measures = ["speed_kmh", "kcal_per_min", "duration_min"]
     # One row per sport: broadcast after a size check, since the records'
     # sport column is heavily skewed.
