@@ -7,11 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+def _single_file(spark: SparkSession, location: str) -> bool:
+    """True when the stored table is one file rather than a folder of parts."""
+    files = spark.read.parquet(location).inputFiles()
+    return len(files) == 1 and files[0].rstrip("/").endswith("/" + os.path.basename(location.rstrip("/")))
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema, max_files_per_trigger: int | None = None
@@ -21,7 +20,7 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, schema, max_file
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     location = os.path.join(data_dir, f"{name}.parquet")
-    if _is_dir(spark, location):
+    if not _single_file(spark, location):
         return reader.parquet(location)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 

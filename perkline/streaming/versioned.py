@@ -1,16 +1,20 @@
 """A keyed result table kept as one Parquet version per micro-batch.
 
 ``foreachBatch`` is at-least-once: after a failure Spark replays the batch
-with the same id.  Writing version ``batch_id`` from the newest version
-below it makes the replay overwrite its own output with the same rows, and
-readers only ever see complete versions (each carries ``_SUCCESS``).
+with the same id.  Version ``batch_id`` is computed from the newest
+committed version below it and written to its own folder; only then is the
+version appended to a small commit log.  A replay therefore rewrites its
+own folder with the same rows, and readers only ever see committed
+versions.
 """
 
 from __future__ import annotations
 
 from typing import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 INITIAL = -1
 
@@ -22,36 +26,30 @@ class VersionedTable:
     def _path(self, version: int) -> str:
         return f"{self.root}/v={version + 1:012d}"
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.root)
-        return jvm, p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def versions(self) -> list[int]:
-        """Complete versions, oldest first."""
-        jvm, root, fs = self._fs()
-        if not fs.exists(root):
-            return []
-        out = []
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("v=") and fs.exists(
-                    jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]) - 1)
-        return sorted(out)
+    def _log(self) -> str:
+        return f"{self.root}/_committed"
 
     def latest(self, below: int | None = None) -> int | None:
-        vs = [v for v in self.versions() if below is None or v < below]
-        return vs[-1] if vs else None
+        """The newest committed version (below ``below`` when given)."""
+        try:
+            log = self.spark.read.parquet(self._log())
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+        if below is not None:
+            log = log.where(F.col("version") < F.lit(below))
+        return log.agg(F.max("version")).first()[0]
 
     def read(self, version: int | None = None) -> DataFrame:
         v = self.latest() if version is None else version
         if v is None:
-            raise FileNotFoundError(f"no complete version under {self.root}")
+            raise FileNotFoundError(f"no committed version under {self.root}")
         return self.spark.read.parquet(self._path(v))
 
     def write(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(self._path(version))
+        self.spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(self._log())
 
     def initialise(self, df: DataFrame) -> None:
         """Write the starting state unless one exists."""

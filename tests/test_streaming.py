@@ -125,3 +125,10 @@ def test_incremental_ingest_resumes_and_replays(spark, tmp_path):
     assert comparing.diff(out, con, SQL["activity_incremental_ingest"]) == ""
     # Replaying with everything committed writes nothing new.
     assert incremental.ingest_pending(spark, acts, root) is None
+
+
+def test_table_stored_as_a_folder_streams_too(spark, tmp_path, tables_dir):
+    folder = tmp_path / "data"
+    tables.activities(spark, data_dir(SF)).repartition(4).write.parquet(str(folder / "activities.parquet"))
+    out = S.activity_stream_dedup(spark, str(folder))
+    assert comparing.diff(out, comparing.duck(data_dir(SF)), SQL["activity_stream_dedup"]) == ""
