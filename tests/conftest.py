@@ -9,11 +9,6 @@ if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
 
-def data_dir(sf: str) -> str:
-    """A scale folder (``sf0.001``, ``sf0.01``, ``sf0.1`` or ``odd``) of the test tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # A session time zone far from UTC: results must not depend on it.

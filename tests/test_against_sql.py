@@ -4,7 +4,7 @@ DuckDB running that SQL over the same tables."""
 import pytest
 
 import comparing
-from conftest import data_dir
+from comparing import data_dir
 from perkline.plans import oracle
 from perkline.registry import QUERIES
 

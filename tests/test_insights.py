@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from comparing import data_dir
 from perkline.registry import QUERIES
 from test_labels_and_sketches import canon, dedup, table
 

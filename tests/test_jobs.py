@@ -4,7 +4,7 @@ import logging
 import os
 
 import comparing
-from conftest import data_dir
+from comparing import data_dir
 from perkline.operators.conform import MissingColumnsError
 from perkline.plans import oracle, payroll, roster
 from perkline.plans.costs import run_cost_models

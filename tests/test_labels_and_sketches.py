@@ -7,7 +7,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from conftest import data_dir
+from comparing import data_dir
 from perkline.registry import QUERIES
 
 SF = "sf0.01"

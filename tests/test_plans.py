@@ -6,7 +6,7 @@ import io
 
 import pytest
 
-from conftest import data_dir
+from comparing import data_dir
 from perkline.plans.costs import cost_models, qualified_employees
 from perkline.plans.payroll import payroll
 from perkline.registry import QUERIES

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 import comparing
-from conftest import data_dir
+from comparing import data_dir
 from perkline.plans import generation, oracle, storage
 from perkline.registry import QUERIES
 from perkline.sources import files

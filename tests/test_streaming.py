@@ -7,7 +7,7 @@ import duckdb
 import pyarrow.parquet as pq
 
 import comparing
-from conftest import data_dir
+from comparing import data_dir
 from perkline.operators.cdc import apply_changes
 from perkline.plans import oracle
 from perkline.sources import tables
