@@ -74,21 +74,17 @@ def generation_sources_from_csv(spark: SparkSession, roster_path: str, sports_pa
     salary.  A missing file gives the fallback lists; any other read error
     stops the run.
     """
-    from pyspark.errors import AnalysisException
-
     from perkline.functions.headers import SPORTS_RENAMES
     from perkline.operators.conform import normalize_headers, rename_present, require_columns
+    from perkline.session import path_exists
     from perkline.sources.csv_files import read_latin1_csv
 
-    try:
-        roster = rename_present(normalize_headers(read_latin1_csv(spark, roster_path, True), "unicode"),
-                                {"id_salarié": "employee_id"})
-        sports = rename_present(normalize_headers(read_latin1_csv(spark, sports_path, True), "unicode"),
-                                SPORTS_RENAMES)
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
+    if not (path_exists(spark, roster_path) and path_exists(spark, sports_path)):
         return generation_sources(spark, None, None)
+    roster = rename_present(normalize_headers(read_latin1_csv(spark, roster_path, True), "unicode"),
+                            {"id_salarié": "employee_id"})
+    sports = rename_present(normalize_headers(read_latin1_csv(spark, sports_path, True), "unicode"),
+                            SPORTS_RENAMES)
     require_columns(roster, ["employee_id", "salaire_brut"], "roster")
     require_columns(sports, ["sport"], "declared sports")
     return generation_sources(spark, roster, sports)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 EMPLOYEES = "employees"
@@ -32,13 +31,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_table_or_none(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
     """Read a table, or ``None`` when it is absent; other errors propagate."""
-    try:
-        df = spark.read.parquet(table_location(data_dir, name))
-    except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(exc):
-            return None
-        raise
-    return df
+    from perkline.session import path_exists
+
+    location = table_location(data_dir, name)
+    return spark.read.parquet(location) if path_exists(spark, location) else None
 
 
 def employees(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,12 +14,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkline.functions.dates import utc_date
-from perkline.session import run_table_path
+from perkline.session import path_exists, run_table_path
 from perkline.sources import files, tables
 from perkline.sources.tables import ACTIVITY_COLUMNS
 
@@ -27,12 +26,7 @@ BATCH_COL = "batch_date"
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return None
-        raise
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def last_committed(spark: SparkSession, root: str):

@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perkline.session import path_exists
+
 INITIAL = -1
 
 
@@ -31,12 +32,9 @@ class VersionedTable:
 
     def latest(self, below: int | None = None) -> int | None:
         """The newest committed version (below ``below`` when given)."""
-        try:
-            log = self.spark.read.parquet(self._log())
-        except AnalysisException as exc:
-            if exc.getCondition() == "PATH_NOT_FOUND":
-                return None
-            raise
+        if not path_exists(self.spark, self._log()):
+            return None
+        log = self.spark.read.parquet(self._log())
         if below is not None:
             log = log.where(F.col("version") < F.lit(below))
         return log.agg(F.max("version")).first()[0]
