@@ -30,7 +30,7 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def last_committed(spark: SparkSession, root: str):
-    commits = _read_or_none(spark, os.path.join(root, "_commits"))
+    commits = _read_or_none(spark, os.path.join(root, "commits"))
     return None if commits is None else commits.agg(F.max(BATCH_COL)).first()[0]
 
 
@@ -63,7 +63,7 @@ def ingest_pending(spark: SparkSession, activities: DataFrame, root: str, max_ba
     out = first.select(*ACTIVITY_COLUMNS, BATCH_COL).repartitionByRange(BATCH_COL, "activity_id")
     files.write_partitions(out, data_path, BATCH_COL)
     # Commit: record every batch date of this run (an empty batch commits too).
-    batch_dates.write.mode("append").parquet(os.path.join(root, "_commits"))
+    batch_dates.write.mode("append").parquet(os.path.join(root, "commits"))
     return batch_dates.agg(F.max(BATCH_COL)).first()[0]
 
 

@@ -28,7 +28,7 @@ class VersionedTable:
         return f"{self.root}/v={version + 1:012d}"
 
     def _log(self) -> str:
-        return f"{self.root}/_committed"
+        return f"{self.root}/committed"
 
     def latest(self, below: int | None = None) -> int | None:
         """The newest committed version (below ``below`` when given)."""
