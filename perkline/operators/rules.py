@@ -36,7 +36,12 @@ def wellness_eligible(count, policy: Policy) -> Column:
 # -- payroll rules ---------------------------------------------------------
 
 def active_commute(mode) -> Column:
-    return contains_any(normalize_label(mode), ACTIVE_COMMUTE_KEYWORDS)
+    return active_commute_norm(normalize_label(mode))
+
+
+def active_commute_norm(m) -> Column:
+    """``m`` is the normalised mode label (see :func:`normalize_label`)."""
+    return contains_any(m, ACTIVE_COMMUTE_KEYWORDS)
 
 
 def walk_rule(mode) -> Column:
@@ -47,10 +52,9 @@ def ride_rule(mode) -> Column:
     return contains_any(normalize_label(mode), RIDE_KEYWORDS)
 
 
-def within_cap(mode, km, policy: Policy) -> Column:
+def within_cap_norm(m, km, policy: Policy) -> Column:
     """Walking is capped at the walk cap, other active modes at the ride cap.
-    Null or NaN distances fail; negative ones pass."""
-    m = normalize_label(mode)
+    Null or NaN distances fail; negative ones pass.  ``m`` is normalised."""
     cap = (
         F.when(contains_any(m, [WALK_KEYWORD]), F.lit(policy.walk_cap_km))
         .when(contains_any(m, RIDE_KEYWORDS), F.lit(policy.ride_cap_km))
@@ -58,8 +62,17 @@ def within_cap(mode, km, policy: Policy) -> Column:
     return flag(col(km) <= cap)
 
 
+def within_cap(mode, km, policy: Policy) -> Column:
+    return within_cap_norm(normalize_label(mode), km, policy)
+
+
+def bonus_eligible_norm(m, km, policy: Policy) -> Column:
+    """Payroll bonus eligibility from a normalised mode label and distance."""
+    return active_commute_norm(m) & within_cap_norm(m, km, policy)
+
+
 def bonus_eligible_distance(mode, km, policy: Policy) -> Column:
-    return active_commute(mode) & within_cap(mode, km, policy)
+    return bonus_eligible_norm(normalize_label(mode), km, policy)
 
 
 def bonus_amount(salary, eligible, policy: Policy) -> Column:

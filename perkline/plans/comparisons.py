@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkline.functions.money import COST, TOTAL, as_cents, sum_or_zero, to_money
-from perkline.functions.text import normalize_key
+from perkline.functions.text import normalize_key, normalize_label
 from perkline.operators import rules
 from perkline.plans.payroll import conform_roster
 from perkline.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
@@ -37,7 +37,8 @@ def roster_with_counts(employees: DataFrame, activities: DataFrame, as_of: dt.da
         F.sum("_p").alias("_payroll"),
         F.map_from_entries(F.collect_list(F.struct("employee_id", "_c"))).alias("_by_spelling"),
     )
-    roster = conform_roster(employees).withColumn("_lkey", normalize_key("employee_id"))
+    roster = conform_roster(employees).withColumn("_lkey", normalize_key("employee_id")) \
+        .withColumn("_m", normalize_label("commute_mode"))
     return (
         roster.join(per_lkey, "_lkey", "left")
         .withColumn("payroll_count", F.coalesce(F.col("_payroll"), F.lit(0)).cast("long"))
@@ -51,7 +52,7 @@ def _payroll_bonus(policy: Policy) -> tuple[Column, Column, Column]:
     from perkline.functions.money import round_money
 
     salary = F.col("gross_salary").cast("double")
-    eligible = rules.bonus_eligible_distance("commute_mode", "commute_km", policy)
+    eligible = rules.bonus_eligible_norm(F.col("_m"), "commute_km", policy)
     raw = F.when(eligible, salary * F.lit(float(policy.bonus_rate))).otherwise(F.lit(0.0))
     return eligible, round_money(raw), round_money(salary + raw)
 

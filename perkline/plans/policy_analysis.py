@@ -44,7 +44,7 @@ def policy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     for i, p in enumerate(policies):
         well_c = F.col("cost_count") >= F.lit(p.min_activities)
         total = rules.total_cost(rules.bonus_cost(salary_dec, cost_ok, p), rules.wellness_cost(well_c, p))
-        pay_ok = rules.bonus_eligible_distance("commute_mode", "commute_km", p)
+        pay_ok = rules.bonus_eligible_norm(F.col("_m"), "commute_km", p)
         pay_bonus = rules.round_money_expr(salary_dbl, pay_ok, p)
         aggs += [
             F.count_if(well_c).cast("long").alias(f"cw{i}"),
