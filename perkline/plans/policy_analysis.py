@@ -114,7 +114,10 @@ def budget_rate_search(spark: SparkSession, data_dir: str,
                            .otherwise(F.col("k0")))
     step = step.withColumn("k", F.when((F.col("k1") < RATE_MAX_STEPS) & (cost(F.col("k1") + 1) <= B),
                                        F.col("k1") + 1).otherwise(F.col("k1")))
-    ok = F.col("W") <= B
+    # With S > 0 the cost grows with the rate and cost(0) = W decides whether
+    # any rate fits; with S <= 0 it never grows, so the top rate fits or none.
+    ok = F.when(F.col("S") > 0, F.col("W") <= B).otherwise(cost(F.lit(RATE_MAX_STEPS).cast("long")) <= B)
+    step = step.withColumn("k", F.when(F.col("S") > 0, F.col("k")).otherwise(F.lit(RATE_MAX_STEPS).cast("long")))
     best = F.when(ok, F.col("k"))
     return step.select(
         rate(best).alias("best_rate"),

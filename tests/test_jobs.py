@@ -116,3 +116,23 @@ def test_benefit_statement_agrees_with_the_source_queries(spark, tables_dir):
             (c.activity_count_12m, c.bonus_eligible, c.wellness_eligible, c.total_cost)
         assert s.activities_still_needed == max(0, 15 - c.activity_count_12m)
         assert s.first_eligible_date == first[key]
+
+
+def test_rate_search_handles_a_non_positive_salary_sum(spark, tmp_path):
+    from decimal import Decimal
+
+    from perkline.plans.policy_analysis import budget_rate_search
+
+    # Made-up roster whose bonus-eligible salaries sum to a negative amount.
+    d = tmp_path / "t"
+    d.mkdir()
+    spark.createDataFrame(
+        [("1", Decimal("-50000.00"), None, "Marche/running", 1.0), ("2", Decimal("10000.00"), None, "Voiture", 1.0)],
+        "employee_id string, gross_salary decimal(12,2), home_address string, commute_mode string, commute_km double",
+    ).write.parquet(str(d / "employees.parquet"))
+    spark.createDataFrame([], "activity_id string, employee_id string, activity_date date, activity_type string, "
+                              "logged_at timestamp").write.parquet(str(d / "activities.parquet"))
+    r = budget_rate_search(spark, str(d), Decimal("0")).first()
+    assert r.best_rate == Decimal("0.200000") and r.total_cost == Decimal("-10000") and r.next_cost is None
+    none = budget_rate_search(spark, str(d), Decimal("-20000")).first()
+    assert none.best_rate is None and none.total_cost is None
