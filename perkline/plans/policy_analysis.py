@@ -134,26 +134,28 @@ def activity_threshold_search(spark: SparkSession, data_dir: str,
     """Smallest wellness threshold in 1..400 whose total cost fits the budget.
 
     cost(t) = bonus + per_person * N(t), N(t) being the priced rows with at
-    least t activities.  Counts are clamped at 401 and histogrammed first, so
-    the per-threshold expansion is bounded by 400*401 rows whatever the data
-    size; the bonus sum is spread over the same grid and both are summed per t.
+    least t activities.  One pass histograms the cost rows by activity count
+    clamped at 401 (with their bonus money), so the per-threshold expansion is
+    bounded by 400*402 rows whatever the data size.
     """
     policy = DEFAULT_POLICY
     costs = cost_models(spark, data_dir, policy)
     priced = F.col("total_cost").isNotNull()
     clamp = F.least(F.col("activity_count_12m"), F.lit(MAX_THRESHOLD + 1))
     hist = costs.groupBy(clamp.alias("c")).agg(
-        F.count(F.lit(1)).alias("n_all"), F.count_if(priced).alias("n_priced"))
-    per_t = hist.where(F.col("c") >= 1).select(
-        F.explode(F.sequence(F.lit(1), F.least(F.col("c"), F.lit(MAX_THRESHOLD)))).alias("t"),
-        "n_all", "n_priced", F.lit(0).cast(TOTAL).alias("bonus"),
-    )
-    bonus = costs.agg(sum_or_zero(F.when(priced, F.col("bonus_cost")), TOTAL).alias("bonus")).select(
-        F.explode(F.sequence(F.lit(1), F.lit(MAX_THRESHOLD))).alias("t"),
-        F.lit(0).cast("long").alias("n_all"), F.lit(0).cast("long").alias("n_priced"), "bonus",
+        F.count(F.lit(1)).alias("n_all"), F.count_if(priced).alias("n_priced"),
+        sum_or_zero(F.when(priced, F.col("bonus_cost")), TOTAL).alias("bonus"))
+    # Every histogram row reaches every threshold with its bonus money, and
+    # its head counts reach the thresholds it meets (t <= clamped count).
+    t = F.col("t")
+    spread = hist.withColumn("t", F.explode(F.sequence(F.lit(1), F.lit(MAX_THRESHOLD)))).select(
+        "t",
+        F.when(t <= F.col("c"), F.col("n_all")).otherwise(0).alias("n_all"),
+        F.when(t <= F.col("c"), F.col("n_priced")).otherwise(0).alias("n_priced"),
+        "bonus",
     )
     per_person = dec(policy.daily_cost, "decimal(12,2)") * F.lit(policy.wellness_days)
-    grid = per_t.unionByName(bonus).groupBy("t").agg(
+    grid = spread.groupBy("t").agg(
         F.sum("n_all").alias("n_all"), F.sum("n_priced").alias("n_priced"), F.sum("bonus").alias("bonus"))
     grid = grid.withColumn("cost", (F.col("bonus") + per_person * F.col("n_priced")).cast(TOTAL))
     best = grid.where(F.col("cost") <= dec(budget, "decimal(18,2)")).agg(
