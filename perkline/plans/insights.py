@@ -191,8 +191,10 @@ def employee_activity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     dist = F.sqrt(F.aggregate(
         F.zip_with(f, F.element_at(centers, F.col("cluster") + 1), lambda a, b: (a - b) * (a - b)),
         F.lit(0.0), lambda acc, v: acc + v))
-    return out.select("employee_id", F.col("cluster").cast("int"), f.alias("scaled_features"),
-                      dist.alias("distance_to_center")).join(feats, "employee_id")
+    result = cut_lineage(out.select("employee_id", F.col("cluster").cast("int"), f.alias("scaled_features"),
+                                    dist.alias("distance_to_center")).join(feats, "employee_id"))
+    scaled.unpersist()
+    return result
 
 
 # -- anomaly scores ----------------------------------------------------------
