@@ -3,12 +3,13 @@ over the bonus rate and the activity threshold."""
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkline.functions.money import TOTAL, as_cents, dec, sum_or_zero, to_money
+from perkline.functions.money import COST, TOTAL, as_cents, dec, sum_or_zero, to_money
 from perkline.operators import rules
 from perkline.plans.comparisons import roster_with_counts
 from perkline.plans.costs import cost_models
@@ -165,3 +166,60 @@ def activity_threshold_search(spark: SparkSession, data_dir: str,
         F.col("b.cost").alias("total_cost"),
         F.col("b.n_all").cast("long").alias("eligible_employees"),
     )
+
+
+IN_EFFECT_RUNS = (dt.date(2024, 7, 15), dt.date(2025, 6, 15))
+
+
+def policy_in_force(policies: list[Policy], run_date: dt.date) -> Policy | None:
+    """The policy in force on ``run_date``: the latest ``effective_from`` on or
+    before it, ties broken by the smallest policy id."""
+    live = [p for p in policies if p.effective_from is not None and p.effective_from <= run_date]
+    return min(live, key=lambda p: (-p.effective_from.toordinal(), p.policy_id)) if live else None
+
+
+def policy_in_effect_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost rules priced at each monthly run under the policy then in force.
+
+    Run dates are the 15th of each month of the last year; each run counts the
+    records of its trailing twelve months (up to the run date) and uses its
+    policy's rate, threshold, wellness days and daily cost, and is checked
+    against that policy's budget.  Records are expanded to the runs whose
+    window holds them and counted per (run, key); the roster is expanded to
+    the runs and joined to a run -> policy table of one row per run.
+    """
+    from perkline.functions.dates import monthly_run_dates
+    from perkline.operators.activities import window_runs
+
+    policies = load_policies(spark, data_dir)
+    runs = [(d, policy_in_force(policies, d)) for d in monthly_run_dates(*IN_EFFECT_RUNS)]
+    runs = [(d, p) for d, p in runs if p is not None]
+    schema = ("run_date date, policy_id bigint, policy_name string, bonus_rate decimal(9,6), min_activities int, "
+              "per_person decimal(23,2), max_total_cost decimal(18,2)")
+    params = spark.createDataFrame(
+        [(d, p.policy_id, p.policy_name, p.bonus_rate, p.min_activities, p.daily_cost * p.wellness_days,
+          p.max_total_cost) for d, p in runs], schema)
+    dates = [d for d, _ in runs]
+    acts = tables.activities(spark, data_dir).where(F.col("employee_id").isNotNull()
+                                                    & F.col("activity_date").isNotNull())
+    counts = acts.select("employee_id", F.explode(window_runs("activity_date", dates)).alias("run_date")) \
+        .groupBy("run_date", "employee_id").agg(F.count(F.lit(1)).alias("n"))
+    status = rules.commute_status("commute_mode", key="employee_id")
+    roster = tables.employees(spark, data_dir).select(
+        "employee_id", to_money("gross_salary").alias("gross_salary"),
+        rules.bonus_eligible_declared("commute_mode", status).alias("bonus_eligible"),
+    ).withColumn("run_date", F.explode(F.array(*[F.lit(d) for d in dates]).cast("array<date>")))
+    # One parameter row per run date: a bounded broadcast.
+    j = roster.join(F.broadcast(params), "run_date").join(counts, ["run_date", "employee_id"], "left")
+    well = F.coalesce(F.col("n"), F.lit(0)) >= F.col("min_activities")
+    bonus = F.when(F.col("bonus_eligible"), F.col("gross_salary") * F.col("bonus_rate")).otherwise(F.lit(0))
+    total = (bonus.cast(COST) + F.when(well, F.col("per_person")).otherwise(F.lit(0)).cast(COST)).cast(COST)
+    g = j.groupBy("run_date", "policy_id", "policy_name", "max_total_cost").agg(
+        F.count(F.lit(1)).alias("employees"),
+        F.count_if("bonus_eligible").cast("long").alias("bonus_eligible"),
+        F.count_if(well).cast("long").alias("wellness_eligible"),
+        sum_or_zero(total, TOTAL).alias("total_cost"),
+    )
+    return g.select("run_date", "policy_id", "policy_name", "employees", "bonus_eligible", "wellness_eligible",
+                    "total_cost", F.col("max_total_cost").alias("budget"),
+                    (F.col("total_cost") <= F.col("max_total_cost")).alias("within_budget"))

@@ -35,6 +35,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "policy_sweep": policy_analysis.policy_sweep,
     "budget_rate_search": policy_analysis.budget_rate_search,
     "activity_threshold_search": policy_analysis.activity_threshold_search,
+    "policy_in_effect_costs": policy_analysis.policy_in_effect_costs,
     "benefit_path_diff": comparisons.benefit_path_diff,
     "path_totals_reconciliation": comparisons.path_totals_reconciliation,
     "eligibility_by_commute_mode": comparisons.eligibility_by_commute_mode,
