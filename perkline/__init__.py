@@ -16,6 +16,10 @@ Sub-packages:
 * ``streaming``  -- Structured Streaming jobs over the activity log and HR feed
 """
 
-from perkline.policy import Policy, DEFAULT_POLICY
+import logging
+
+from perkline.policy import DEFAULT_POLICY, Policy
+
+logging.getLogger("perkline").addHandler(logging.NullHandler())
 
 __all__ = ["Policy", "DEFAULT_POLICY"]

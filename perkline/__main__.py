@@ -32,11 +32,13 @@ def main(argv: list[str] | None = None) -> int:
     ap.add_argument("--show", type=int, default=20)
     ap.add_argument("--seed", type=int, default=42)
     ap.add_argument("--list", action="store_true")
+    ap.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     args = ap.parse_args(argv)
     if args.list or not args.job:
         print("\n".join(sorted(QUERIES) + ["payroll-csv", "generate-csv"]))
         return 0
-    spark = SparkSession.builder.appName(f"perkline-{args.job}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"perkline-{args.job}")
+             .config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate())
     if args.job in ("payroll-csv", "generate-csv"):
         if len(args.inputs) != 2 or not args.out:
             ap.error(f"{args.job} needs two CSV paths and --out")
