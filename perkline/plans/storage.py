@@ -104,25 +104,22 @@ def _bucket(key_col) -> F.Column:
     return F.when(F.col(key_col).isNull(), F.lit(-1)).otherwise(F.pmod(F.xxhash64(F.col(key_col)), F.lit(PAYROLL_BUCKETS)))
 
 
-def payroll_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the payroll table from one run to the next, rewriting only the
-    key buckets whose rows' activity counts changed.
+def write_bucketed_payroll(payroll_df: DataFrame, target: str) -> None:
+    """Store payroll rows partitioned by a hash bucket of the key, with a row
+    id and a ``changed`` flag (false at first)."""
+    out = payroll_df.withColumn("row_id", F.monotonically_increasing_id()).withColumn("changed", F.lit(False))
+    files.write_partitions(out.withColumn("bucket", _bucket("employee_id")), target, "bucket")
 
-    The table is partitioned by a hash bucket of the key.  The delta (records
-    logged between the two runs) is counted per key; only buckets holding a
-    changed key are recomputed and replaced with a dynamic partition
-    overwrite.  Money columns do not depend on counts, so they are kept.
-    """
-    emp, acts = tables.employees(spark, data_dir), tables.activities(spark, data_dir)
-    target = run_table_path(spark, "payroll_incremental")
-    start = payroll_from_counts(conform_roster(emp), payroll_activity_counts(
-        acts.where(F.col("logged_at") < ts_lit(UPSERT_START))))
-    start = start.withColumn("row_id", F.monotonically_increasing_id()).withColumn("changed", F.lit(False))
-    files.write_partitions(start.withColumn("bucket", _bucket("employee_id")), target, "bucket")
 
-    delta = payroll_activity_counts(acts.where((F.col("logged_at") >= ts_lit(UPSERT_START))
-                                               & (F.col("logged_at") < ts_lit(UPSERT_END))))
-    delta = delta.withColumnRenamed("activity_count", "_delta")
+def apply_payroll_delta(spark: SparkSession, target: str, delta_activities: DataFrame) -> None:
+    """Add newly logged activities to a bucketed payroll table in place.
+
+    The delta is counted per key (payroll rules); only buckets holding a key
+    with new activities are recomputed and replaced with a dynamic partition
+    overwrite, so every other bucket's files are left untouched.  Money
+    columns do not depend on counts, so they are kept.
+    """
+    delta = payroll_activity_counts(delta_activities).withColumnRenamed("activity_count", "_delta")
     current = spark.read.parquet(target)
     touched = delta.select(_bucket("employee_id").alias("bucket")).distinct()
     affected = current.join(touched, "bucket", "left_semi").join(delta, "employee_id", "left")
@@ -132,5 +129,19 @@ def payroll_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("activity_count", F.col("_n")) \
         .withColumn("wellness_eligible", F.col("_n") >= F.lit(DEFAULT_POLICY.min_activities)) \
         .select(*current.columns)
+    # The new rows are read from the partitions being replaced: materialise
+    # them before the overwrite.
     files.write_partitions(cut_lineage(updated), target, "bucket")
+
+
+def payroll_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the payroll table from the 2025-05-15 run to the 2025-06-15 run
+    by applying only the activities logged in between."""
+    emp, acts = tables.employees(spark, data_dir), tables.activities(spark, data_dir)
+    target = run_table_path(spark, "payroll_incremental")
+    start = payroll_from_counts(conform_roster(emp), payroll_activity_counts(
+        acts.where(F.col("logged_at") < ts_lit(UPSERT_START))))
+    write_bucketed_payroll(start, target)
+    apply_payroll_delta(spark, target, acts.where((F.col("logged_at") >= ts_lit(UPSERT_START))
+                                                  & (F.col("logged_at") < ts_lit(UPSERT_END))))
     return spark.read.parquet(target).select(*PAYROLL_COLUMNS, "changed")

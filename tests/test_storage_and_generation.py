@@ -127,3 +127,38 @@ def test_generation_job_writes_csv(spark, tables_dir):
     out = QUERIES["activity_generation_job"](spark, data_dir("sf0.001"))
     direct = generation.generate_activities(spark, generation.source_fallback(spark, data_dir("sf0.001")))
     assert sorted(comparing.spark_rows(out)) == sorted(comparing.spark_rows(direct))
+
+
+def test_payroll_delta_rewrites_only_touched_buckets(spark, tmp_path):
+    from perkline.plans.payroll import payroll
+
+    d = data_dir("sf0.001")
+    emp = spark.read.parquet(os.path.join(d, "employees.parquet"))
+    acts = spark.read.parquet(os.path.join(d, "activities.parquet"))
+    target = str(tmp_path / "payroll")
+    storage.write_bucketed_payroll(payroll(emp, acts), target)
+
+    def stamps():
+        out = {}
+        for root, _dirs, names in os.walk(target):
+            for n in names:
+                if n.endswith(".parquet"):
+                    out[os.path.join(root, n)] = os.path.getmtime(os.path.join(root, n))
+        return out
+
+    before = stamps()
+    key = emp.where(F.col("employee_id").isNotNull()).orderBy("employee_id").first().employee_id
+    # A made-up new activity for one roster key.
+    new = spark.createDataFrame([("new-1", key, dt.date(2025, 6, 1), "Yoga", dt.datetime(2025, 6, 1))],
+                                "activity_id string, employee_id string, activity_date date, activity_type string, "
+                                "logged_at timestamp")
+    storage.apply_payroll_delta(spark, target, new)
+    after = stamps()
+    bucket_of = {p.split("bucket=")[1].split(os.sep)[0] for p in after if p not in before}
+    assert len(bucket_of) == 1
+    untouched = [p for p in before if f"bucket={next(iter(bucket_of))}" not in p]
+    assert untouched and all(after.get(p) == before[p] for p in untouched)
+    rows = spark.read.parquet(target)
+    assert rows.count() == emp.count()
+    changed = rows.where("changed").select("employee_id").distinct().collect()
+    assert [r.employee_id for r in changed] == [key.lower()]
