@@ -162,3 +162,18 @@ def test_payroll_delta_rewrites_only_touched_buckets(spark, tmp_path):
     assert rows.count() == emp.count()
     changed = rows.where("changed").select("employee_id").distinct().collect()
     assert [r.employee_id for r in changed] == [key.lower()]
+
+
+def test_default_sports_when_none_is_declared(spark, tmp_path):
+    d = tmp_path / "nosports"
+    d.mkdir()
+    os.symlink(os.path.join(data_dir("sf0.001"), "employees.parquet"), d / "employees.parquet")
+    # Made-up declarations that name no sport.
+    spark.createDataFrame([("1", None, dt.date(2024, 1, 1))], "employee_id string, sport string, declared_on date") \
+        .write.parquet(str(d / "sport_declarations.parquet"))
+    domain = [(r.sport_rank, r.sport) for r in QUERIES["declared_sport_domain"](spark, str(d)).collect()]
+    assert sorted(domain) == [(1, "Course à pied"), (2, "Marche"), (3, "Natation"), (4, "Vélo")]
+    src = {(r.kind, r.item_value, r.fallback) for r in QUERIES["source_fallback"](spark, str(d)).collect()}
+    assert {x for x in src if x[0] == "sport"} == {("sport", s, True) for s in
+                                                    ["Course à pied", "Vélo", "Marche", "Natation"]}
+    assert all(not fb for kind, _v, fb in src if kind == "employee_id")
