@@ -136,3 +136,13 @@ def test_rate_search_handles_a_non_positive_salary_sum(spark, tmp_path):
     assert r.best_rate == Decimal("0.200000") and r.total_cost == Decimal("-10000") and r.next_cost is None
     none = budget_rate_search(spark, str(d), Decimal("-20000")).first()
     assert none.best_rate is None and none.total_cost is None
+
+
+def test_policy_costs_laws(spark, tables_dir):
+    from perkline.plans.costs import benefit_costs_for_policy
+
+    d = data_dir("odd")
+    one = benefit_costs_for_policy(spark, d, 1).drop("policy_id")
+    base = QUERIES["cost_models_job"](spark, d)
+    assert sorted(comparing.spark_rows(one), key=repr) == sorted(comparing.spark_rows(base), key=repr)
+    assert benefit_costs_for_policy(spark, d, 999).count() == 0
