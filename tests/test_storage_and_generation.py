@@ -177,3 +177,16 @@ def test_default_sports_when_none_is_declared(spark, tmp_path):
     assert {x for x in src if x[0] == "sport"} == {("sport", s, True) for s in
                                                     ["Course à pied", "Vélo", "Marche", "Natation"]}
     assert all(not fb for kind, _v, fb in src if kind == "employee_id")
+
+
+def test_payroll_history_counts_never_decrease(spark, tables_dir):
+    from pyspark.sql import Window
+
+    hist = QUERIES["payroll_history_append"](spark, data_dir("sf0.001"))
+    keys = spark.read.parquet(os.path.join(data_dir("sf0.001"), "employees.parquet")) \
+        .where(F.col("employee_id").isNotNull()).groupBy(F.lower("employee_id").alias("employee_id")).count() \
+        .where("count = 1").select("employee_id")
+    h = hist.join(keys, "employee_id", "left_semi")
+    prev = F.lag("activity_count").over(Window.partitionBy("employee_id").orderBy("run_date"))
+    assert h.withColumn("prev", prev).where(F.col("activity_count") < F.col("prev")).count() == 0
+    assert h.select("employee_id").distinct().count() == keys.count()
