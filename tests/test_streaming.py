@@ -132,3 +132,20 @@ def test_table_stored_as_a_folder_streams_too(spark, tmp_path, tables_dir):
     tables.activities(spark, data_dir(SF)).repartition(4).write.parquet(str(folder / "activities.parquet"))
     out = S.activity_stream_dedup(spark, str(folder))
     assert comparing.diff(out, comparing.duck(data_dir(SF)), SQL["activity_stream_dedup"]) == ""
+
+
+def test_daily_totals_restart(spark, tmp_path):
+    src, silver = str(tmp_path / "src"), str(tmp_path / "silver")
+    ck1, ck2, target = str(tmp_path / "ck1"), str(tmp_path / "ck2"), str(tmp_path / "daily")
+    stage(activities_in_arrival_order("WHERE logged_at < TIMESTAMPTZ '2024-09-01 00:00:00+00'"), src + "_a", 2)
+    stage(activities_in_arrival_order("WHERE logged_at >= TIMESTAMPTZ '2024-09-01 00:00:00+00'"), src + "_b", 2)
+    os.makedirs(src)
+    for name in sorted(os.listdir(src + "_a")):
+        os.replace(os.path.join(src + "_a", name), os.path.join(src, "a-" + name))
+    run_dedup(spark, src, silver, ck1)
+    S.run_daily_totals(spark, silver, target, ck2)
+    for name in sorted(os.listdir(src + "_b")):
+        os.replace(os.path.join(src + "_b", name), os.path.join(src, "b-" + name))
+    run_dedup(spark, src, silver, ck1)
+    daily = S.run_daily_totals(spark, silver, target, ck2)
+    assert comparing.diff(daily, comparing.duck(data_dir(SF)), SQL["daily_activity_stream_totals"]) == ""
