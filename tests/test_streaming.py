@@ -149,3 +149,20 @@ def test_daily_totals_restart(spark, tmp_path):
     run_dedup(spark, src, silver, ck1)
     daily = S.run_daily_totals(spark, silver, target, ck2)
     assert comparing.diff(daily, comparing.duck(data_dir(SF)), SQL["daily_activity_stream_totals"]) == ""
+
+
+def test_roster_stream_restart_applies_nothing_twice(spark, tmp_path):
+    src = str(tmp_path / "changes")
+    stage(f"SELECT * FROM read_parquet('{data_dir(SF)}/roster_changes.parquet') ORDER BY hash(change_id)",
+          src + "_all", 5)
+    os.makedirs(src)
+    names = sorted(os.listdir(src + "_all"))
+    emp = tables.employees(spark, data_dir(SF))
+    target, ck = str(tmp_path / "roster"), str(tmp_path / "ck")
+    for name in names[:3]:
+        os.replace(os.path.join(src + "_all", name), os.path.join(src, name))
+    run_roster_upsert(spark, emp, folder_stream(spark, src, CHANGE_SCHEMA, 1), target, ck)
+    for name in names[3:]:
+        os.replace(os.path.join(src + "_all", name), os.path.join(src, name))
+    got = run_roster_upsert(spark, emp, folder_stream(spark, src, CHANGE_SCHEMA, 1), target, ck)
+    assert comparing.diff(got, comparing.duck(data_dir(SF)), SQL["roster_cdc_merge"]) == ""
