@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from perkline.llm.pieces import text_groups
 from perkline.sources.tables import read_table
 
-DIMENSIONS, N_GRAM = 512, 3
+DIMENSIONS, N_GRAM = 1024, 3
 UNKNOWN = "und"
 # Vectors kept per worker before the store is emptied and filled again.
 MAX_STORED_NGRAMS = 60_000
@@ -69,7 +69,8 @@ class Profiles:
         total = np.zeros((len(texts), DIMENSIONS), dtype="float32")
         for start in range(0, len(codes), 8192):
             part = slice(start, start + 8192)
-            total += counts[:, part] @ self.vectors[self._rows(codes[part])].astype("float32")
+            rows = self._rows(codes[part])
+            total += counts[:, part] @ self.vectors[rows].astype("float32")
         length = np.linalg.norm(total, axis=1, keepdims=True)
         return total / np.where(length > 0, length, 1), np.array([len(f[0]) > 0 for f in found], dtype=bool)
 
