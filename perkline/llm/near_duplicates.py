@@ -178,7 +178,7 @@ def connected(links: DataFrame) -> DataFrame:
         if found is None:
             found = roots
         else:
-            later = roots.withColumnsRenamed({"node": "root", "root": "top"})
+            later = roots.select(F.col("node").alias("root"), F.col("root").alias("top"))
             found = stored(found.join(later, "root", "left").select("node", F.coalesce("top", "root").alias("root")),
                            "roots")
     return found if found is not None else links.select(F.col("a").alias("node"), F.col("b").alias("root"))
