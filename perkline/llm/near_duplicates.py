@@ -24,6 +24,7 @@ SHINGLE_WORDS, LEAST_PERCENT = 5, 75
 HASHES, BAND = 128, 4
 # Signatures estimate the similarity with a deviation below 0.04; pairs this far under the limit are no links.
 LEAST_ESTIMATE = 0.55
+FILTER_BITS = 2**26
 
 _word = re.compile(rb"[^\x20\x09-\x0D]+")
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -40,7 +41,7 @@ class _WordHashes(dict):
     """64-bit hashes of words, kept while there are few enough."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         found = self[word] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
         return found
@@ -126,12 +127,31 @@ def _estimated(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return joined.select("a", "b", "sign_a", "sign_b").mapInArrow(keep, "a long, b long")
 
 
+def _id_filter(ids: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size in which the slot of each id is set; other ids may share a slot.
+
+    It spares most texts that are in no pair from being cut into shingles and
+    moved.  However many ids there are, it has ``FILTER_BITS`` bits.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    words = ids.select(slot.alias("slot")).groupBy(F.shiftright("slot", 5).alias("at")).agg(
+        F.bit_or(F.expr("shiftleft(1L, CAST(slot & 31 AS INT))")).alias("bits")).toArrow()
+    bitmap = np.zeros(FILTER_BITS // 32, dtype="uint32")
+    bitmap[words["at"].to_numpy()] = words["bits"].to_numpy()
+    return bitmap
+
+
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Pairs ``a, b`` of document ids that are similar enough on their full shingle sets."""
+    bitmap = _id_filter(pairs.select(F.explode(F.array("a", "b")).alias("id")))
+
     def sets(batches):
-        for keys, texts in text_groups(batches):
-            yield pa.RecordBatch.from_arrays(
-                [keys, pa.array([shingles(t).tobytes() for t in texts], pa.binary())], names=["id", "shingles"])
+        for batch in batches:
+            slots = batch.column(2).to_numpy()
+            wanted = bitmap[slots >> 5] >> (slots & 31).astype("uint32") & 1 == 1
+            for keys, texts in text_groups([batch.filter(pa.array(wanted)).select([0, 1])]):
+                yield pa.RecordBatch.from_arrays(
+                    [keys, pa.array([shingles(t).tobytes() for t in texts], pa.binary())], names=["id", "shingles"])
 
     def similar(batches):
         for batch in batches:
@@ -142,8 +162,8 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 keep.append(100 * shared >= LEAST_PERCENT * (len(one) + len(other) - shared))
             yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    own = stored(docs.join(wanted, "id", "left_semi").mapInArrow(sets, "id long, shingles binary")
+    slots = docs.where("id IS NOT NULL").withColumn("slot", F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)))
+    own = stored(slots.select("id", "text", "slot").mapInArrow(sets, "id long, shingles binary")
                  .dropDuplicates(["id"]), "shingle-sets")
     joined = (
         pairs.join(own.withColumnsRenamed({"id": "a", "shingles": "set_a"}), "a")
