@@ -22,7 +22,7 @@ from perkline.sources.tables import read_table
 DIMENSIONS, N_GRAM = 1024, 3
 UNKNOWN = "und"
 # Vectors kept per worker before the store is emptied and filled again.
-MAX_STORED_NGRAMS = 60_000
+MAX_STORED_NGRAMS = 30_000
 
 _not_letters = re.compile(r"[\W\d_]+")
 

@@ -23,7 +23,7 @@ import regex
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 # Pieces kept per worker before the store is emptied and filled again.
-MAX_STORED_PIECES = 1_000_000
+MAX_STORED_PIECES = 500_000
 
 
 # Split patterns; {L}, {N} and {S} are the members of a class of letters, numbers and white space.
