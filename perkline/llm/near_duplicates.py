@@ -217,11 +217,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketches = stored(_sketches(docs), "sketches")
     classes = stored(
         sketches.where("digest IS NOT NULL AND id IS NOT NULL").groupBy("digest")
-        .agg(F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("signature").alias("signature")),
+        .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_own"), F.first("bands").alias("bands"), F.first("signature").alias("signature")),
         "classes")
-    members = classes.select("id", F.explode("bands").alias("band"))
+    members = classes.select("id", "n_own", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.min("id").alias("least"), F.count("*").alias("n")).where("n > 1")
-    members = stored(members.join(shared, "band").select("band", "id", "least"), "band-members")
+    members = stored(members.join(shared, "band").select("band", "id", "n_own", "least"), "band-members")
 
     # First each class with the smallest it shares a band with: one pair for each class, however large the group.
     stars = members.groupBy("id").agg(F.min("least").alias("b")).where("b < id").select(F.col("id").alias("a"), "b")
@@ -229,12 +229,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     roots = connected(links)
 
     # Then what shares a band but is not connected yet.
-    grouped = stored(members.select("band", "id").join(roots.withColumnRenamed("node", "id"), "id", "left")
-                     .select("band", "id", F.coalesce("root", "id").alias("root")), "band-members")
+    grouped = stored(members.select("band", "id", "n_own").join(roots.withColumnRenamed("node", "id"), "id", "left")
+                     .select("band", "id", "n_own", F.coalesce("root", "id").alias("root")), "band-members")
     mixed = grouped.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     grouped = stored(grouped.join(mixed.select("band"), "band"), "band-members")
-    other = grouped.select("band", F.col("id").alias("b"), F.col("root").alias("other_root"))
-    rest = grouped.withColumnRenamed("id", "a").join(other, "band").where("root < other_root").select("a", "b").distinct()
+    # Sets that differ too much in size cannot be similar enough.
+    other = grouped.select("band", F.col("id").alias("b"), F.col("root").alias("other_root"), F.col("n_own").alias("n_other"))
+    alike = 100 * F.least("n_own", "n_other") >= LEAST_PERCENT * F.greatest("n_own", "n_other")
+    rest = (grouped.withColumnRenamed("id", "a").join(other, "band").where(alike & (F.col("root") < F.col("other_root")))
+            .select("a", "b").distinct())
     rest = stored(_estimated(rest, classes), "pairs")
     if not rest.isEmpty():
         roots = connected(links.union(_verified(rest, docs)))
