@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,26 +17,26 @@ from perkline.plans.costs import cost_models
 from perkline.policy import DEFAULT_POLICY, Policy
 from perkline.sources import tables
 
-# The sweep prices each policy with its own aggregate expressions in a single
-# pass; the policy table is a small parameter table and is checked to be so.
-MAX_SWEEP_POLICIES = 64
+# Policies priced in one pass over the roster, each with aggregates of its own.
+SWEEP_GROUP = 32
 
 
 def load_policies(spark: SparkSession, data_dir: str) -> list[Policy]:
-    """Read the policy table as parameters (bounded, checked)."""
-    rows = tables.benefit_policies(spark, data_dir).orderBy("policy_id").limit(MAX_SWEEP_POLICIES + 1).collect()
-    if len(rows) > MAX_SWEEP_POLICIES:
-        raise ValueError(f"policy table holds more than {MAX_SWEEP_POLICIES} rows")
-    return [Policy.from_row(r) for r in rows]
+    """Read the policy table, a small set of parameters, in order of id."""
+    return [Policy.from_row(r) for r in tables.benefit_policies(spark, data_dir).orderBy("policy_id").collect()]
 
 
 def policy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price every policy under both rule sets in one pass over the roster.
+    """Price every policy under both rule sets, a group of policies in each pass over the roster."""
+    policies = load_policies(spark, data_dir)
+    groups = [policies[i:i + SWEEP_GROUP] for i in range(0, len(policies), SWEEP_GROUP)] or [[]]
+    return reduce(DataFrame.unionByName, [_priced(spark, data_dir, group) for group in groups])
+
 
-    Each roster row carries both activity counts; every policy contributes
+def _priced(spark: SparkSession, data_dir: str, policies: list[Policy]) -> DataFrame:
+    """Each roster row carries both activity counts; every policy contributes
     its own conditional aggregates, so no row is replicated per policy.
     """
-    policies = load_policies(spark, data_dir)
     base = roster_with_counts(tables.employees(spark, data_dir), tables.activities(spark, data_dir))
     status = rules.commute_status("commute_mode", key="employee_id")
     cost_ok = rules.bonus_eligible_declared("commute_mode", status)

@@ -1,13 +1,11 @@
 """Daily-batch ingest of newly arrived activity records with a commit log.
 
-Batches are the UTC dates of ``logged_at``.  The target is partitioned by
-batch date and a small commit table records the batch dates already
-committed.  A run takes the pending batch dates (after the last committed
-one), keeps each new activity id once -- in the first batch it arrives in,
-and only if no committed batch holds it -- and replaces exactly those batch
-partitions before committing them.  A run that stops between the write and
-the commit is replayed by the next run, which rewrites the same partitions
-with the same rows, so nothing is lost or written twice.
+Batches are the UTC dates of ``logged_at``, and the target is partitioned by
+them.  A record is pending while the target lacks its id, whatever its date, so
+records that reach the log late on a day already committed are still taken.  A
+run adds each pending id once, in the first batch it arrives in, and then
+records the batch dates in a commit table.  A run that stops on the way is
+completed by the next one, which skips the ids that were written.
 """
 
 from __future__ import annotations
@@ -19,7 +17,7 @@ from pyspark.sql import functions as F
 
 from perkline.functions.dates import utc_date
 from perkline.session import path_exists, run_table_path
-from perkline.sources import files, tables
+from perkline.sources import tables
 from perkline.sources.tables import ACTIVITY_COLUMNS
 
 BATCH_COL = "batch_date"
@@ -37,34 +35,27 @@ def last_committed(spark: SparkSession, root: str):
 def ingest_pending(spark: SparkSession, activities: DataFrame, root: str, max_batches: int | None = None):
     """Ingest the next pending batches; returns the last batch date committed
     by this call, or ``None`` when nothing was pending."""
-    last = last_committed(spark, root)
-    arrived = activities.withColumn(BATCH_COL, utc_date("logged_at"))
-    pending = arrived if last is None else arrived.where(F.col(BATCH_COL) > F.lit(last))
-    if pending.isEmpty():
+    data_path = os.path.join(root, "data")
+    pending = activities.withColumn(BATCH_COL, utc_date("logged_at"))
+    existing = _read_or_none(spark, data_path)
+    if existing is not None:
+        pending = pending.join(existing.select("activity_id"), "activity_id", "left_anti")
+    dates = pending.select(BATCH_COL).distinct().orderBy(BATCH_COL)
+    found = [row[0] for row in (dates.limit(max_batches) if max_batches else dates).collect()]  # one for each day
+    if not found:
         return None
-    if max_batches:
-        dates = pending.select(BATCH_COL).distinct().orderBy(BATCH_COL).limit(max_batches)
-        upto = dates.agg(F.max(BATCH_COL)).first()[0]
-        if upto is None:
-            return None
-        pending = pending.where(F.col(BATCH_COL) <= F.lit(upto))
+    pending = pending.where(F.col(BATCH_COL) <= F.lit(found[-1]))
     rest = [c for c in ACTIVITY_COLUMNS if c != "activity_id"]
     first = pending.groupBy("activity_id").agg(F.min(F.struct(BATCH_COL, *rest)).alias("_r")).select(
         "activity_id", *[F.col(f"_r.{c}").alias(c) for c in [BATCH_COL, *rest]])
-    data_path = os.path.join(root, "data")
-    existing = _read_or_none(spark, data_path)
-    if existing is not None and last is not None:
-        committed_ids = existing.where(F.col(BATCH_COL) <= F.lit(last)).select("activity_id")
-        first = first.join(committed_ids, "activity_id", "left_anti")
-    batch_dates = pending.select(BATCH_COL).distinct()
     # Range-partition on (batch date, id): each task writes a contiguous run of
     # day partitions instead of a file in every day, and a busy day still
     # spreads over several tasks.
     out = first.select(*ACTIVITY_COLUMNS, BATCH_COL).repartitionByRange(BATCH_COL, "activity_id")
-    files.write_partitions(out, data_path, BATCH_COL)
-    # Commit: record every batch date of this run (an empty batch commits too).
-    batch_dates.write.mode("append").parquet(os.path.join(root, "commits"))
-    return batch_dates.agg(F.max(BATCH_COL)).first()[0]
+    out.write.mode("append").partitionBy(BATCH_COL).parquet(data_path)
+    commits = spark.createDataFrame([(d,) for d in found], f"{BATCH_COL} date")
+    commits.coalesce(1).write.mode("append").parquet(os.path.join(root, "commits"))
+    return found[-1]
 
 
 def run_incremental_ingest(spark: SparkSession, activities: DataFrame, root: str,

@@ -127,6 +127,15 @@ def test_incremental_ingest_resumes_and_replays(spark, tmp_path):
     assert incremental.ingest_pending(spark, acts, root) is None
 
 
+def test_incremental_ingest_takes_late_records_of_a_committed_day(spark, tmp_path):
+    acts = tables.activities(spark, data_dir(SF))
+    root = str(tmp_path / "ingest")
+    morning = acts.where("hour(logged_at) < 12")
+    incremental.run_incremental_ingest(spark, morning, root)
+    out = incremental.run_incremental_ingest(spark, acts, root)
+    assert out.count() == out.select("activity_id").distinct().count() == acts.select("activity_id").distinct().count()
+
+
 def test_table_stored_as_a_folder_streams_too(spark, tmp_path, tables_dir):
     folder = tmp_path / "data"
     tables.activities(spark, data_dir(SF)).repartition(4).write.parquet(str(folder / "activities.parquet"))
