@@ -25,27 +25,41 @@ def suffix(grams: np.ndarray, n: int) -> np.ndarray:
     return grams & np.uint64(2 ** (16 * n) - 1)
 
 
-def grams_of(text: str) -> tuple[np.ndarray, int]:
-    """One n-gram for each character of a text and one for its end, and how many characters are beyond U+FFFF."""
-    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")
-    far = int((points >= FAR).sum())
-    symbols = np.concatenate([np.full(ORDER - 1, START), np.minimum(points, FAR), [END]]).astype("uint64")
-    n = len(points) + 1
-    grams = np.zeros(n, dtype="uint64")
-    for k in range(ORDER):
-        grams = grams << np.uint64(16) | symbols[k:k + n]
-    return grams, far
+def grams_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The n-grams of texts in a row: one for each character and one for each text's end.
+
+    Also how many each text has, and how many of its characters are beyond U+FFFF.
+    """
+    lead = ORDER - 1
+    joined = "".join([chr(START) * lead + text + chr(END) for text in texts])
+    points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), dtype="<u4")
+    lengths = np.fromiter(map(len, texts), dtype="int64", count=len(texts)) + 1
+    starts = np.cumsum(lengths + lead) - lengths - lead
+    far = np.add.reduceat((points >= FAR).astype("int64"), starts)
+    symbols = np.minimum(points, FAR).astype("uint64")
+    grams = symbols.copy()
+    for k in range(1, ORDER):
+        grams[k:] |= symbols[:-k] << np.uint64(16 * k)
+    own = np.ones(len(grams), dtype=bool)
+    for k in range(lead):
+        own[starts + k] = False
+    return grams[own], lengths, far
 
 
 def count_grams(docs: DataFrame, spell: Callable[[str | None], str], text_col: str = "text") -> DataFrame:
     """Counts of all character n-grams of the texts as ``gram long, n long``; ``spell`` gives the characters to count."""
+    def merged(parts):
+        grams, place = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
+        return grams, np.bincount(place, np.concatenate([n for _, n in parts]), len(grams)).astype("int64")
+
     def count(batches):
-        known, total = np.empty(0, "uint64"), np.empty(0, "int64")
+        parts, waiting = [(np.empty(0, "uint64"), np.empty(0, "int64"))], 0
         for _, texts in text_groups(batches, 256):
-            grams = np.concatenate([grams_of(spell(t))[0] for t in texts])
-            new, n = np.unique(grams, return_counts=True)
-            both, place = np.unique(np.concatenate([known, new]), return_inverse=True)
-            known, total = both, np.bincount(place, np.concatenate([total, n]), len(both)).astype("int64")
+            parts.append(np.unique(grams_of([spell(t) for t in texts])[0], return_counts=True))
+            waiting += len(parts[-1][0])
+            if waiting > max(1_000_000, len(parts[0][0])):
+                parts, waiting = [merged(parts)], 0
+        known, total = merged(parts)
         yield pa.RecordBatch.from_arrays([pa.array(known.view("int64")), pa.array(total)], names=["gram", "n"])
 
     texts = docs.select(F.lit(0), F.col(text_col).cast("string"))
@@ -96,8 +110,7 @@ class BackoffModel:
 
     def scores(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Log10 probability of each text with its end, and the number of characters that takes."""
-        split = [grams_of(t) for t in texts]
-        lengths = np.array([len(g) for g, _ in split])
-        grams, place = np.unique(np.concatenate([g for g, _ in split]), return_inverse=True)
-        sums = np.add.reduceat(self.log10(grams)[place], np.cumsum([0, *lengths[:-1]]))
-        return sums + LOG10_FAR * np.array([far for _, far in split]), lengths
+        grams, lengths, far = grams_of(texts)
+        grams, place = np.unique(grams, return_inverse=True)
+        sums = np.add.reduceat(self.log10(grams)[place], np.cumsum(lengths) - lengths)
+        return sums + LOG10_FAR * far, lengths
