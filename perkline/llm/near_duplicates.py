@@ -2,7 +2,10 @@
 
 Texts with the same set of word shingles are one class from the start, so a
 group of copies costs as much as one text.  Classes that agree in a band of
-their signatures are candidates; links are confirmed on the full sets.
+their signatures are candidates; links are confirmed on the full sets.  In a
+large group each text is first compared with the group's most central one.
+Texts that this leaves apart are compared only where they share a shingle that
+is rare enough for a link to be possible, which loses none.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ HASHES, BAND = 128, 4
 # Signatures estimate the similarity with a deviation below 0.04; pairs this far under the limit are no links.
 LEAST_ESTIMATE = 0.55
 FILTER_BITS = 2**26
+# Places of the table that tells how common a shingle is; shingles that share one count together.
+COUNT_SLOTS = 2**22
 
 _word = re.compile(rb"[^\x20\x09-\x0D]+")
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -141,9 +146,9 @@ def _id_filter(ids: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of document ids that are similar enough on their full shingle sets."""
-    bitmap = _id_filter(pairs.select(F.explode(F.array("a", "b")).alias("id")))
+def _shingle_sets(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """``id, shingles`` for at least the ids given."""
+    bitmap = _id_filter(ids)
 
     def sets(batches):
         for batch in batches:
@@ -153,6 +158,13 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [keys, pa.array([shingles(t).tobytes() for t in texts], pa.binary())], names=["id", "shingles"])
 
+    slots = docs.where("id IS NOT NULL").withColumn("slot", F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)))
+    return stored(slots.select("id", "text", "slot").mapInArrow(sets, "id long, shingles binary")
+                  .dropDuplicates(["id"]), "shingle-sets")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of document ids that are similar enough on their full shingle sets."""
     def similar(batches):
         for batch in batches:
             keep = []
@@ -162,16 +174,67 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 keep.append(100 * shared >= LEAST_PERCENT * (len(one) + len(other) - shared))
             yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
 
-    slots = docs.where("id IS NOT NULL").withColumn("slot", F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)))
-    own = stored(slots.select("id", "text", "slot").mapInArrow(sets, "id long, shingles binary")
-                 .dropDuplicates(["id"]), "shingle-sets")
     joined = (
-        pairs.join(own.withColumnsRenamed({"id": "a", "shingles": "set_a"}), "a")
-        .join(own.withColumnsRenamed({"id": "b", "shingles": "set_b"}), "b")
+        pairs.join(sets.withColumnsRenamed({"id": "a", "shingles": "set_a"}), "a")
+        .join(sets.withColumnsRenamed({"id": "b", "shingles": "set_b"}), "b")
     )
     return joined.select("a", "b", "set_a", "set_b").mapInArrow(similar, "a long, b long")
 
 
+def _commonness(sets: DataFrame) -> np.ndarray:
+    """For each slot of shingles, how many there are in all sets: 0, 1 or, from 2 on, eight steps for each doubling."""
+    def count(batches):
+        total = np.zeros(COUNT_SLOTS, dtype="int64")
+        for batch in batches:
+            for found in batch.column(0):
+                np.add.at(total, np.frombuffer(found.as_buffer(), dtype="uint64") % np.uint64(COUNT_SLOTS), 1)
+        slots = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], names=["slot", "n"])
+
+    rows = sets.select("shingles").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    steps = np.zeros(COUNT_SLOTS, dtype="uint16")
+    steps[rows["slot"].to_numpy()] = 1 + np.round(8 * np.log2(rows["n"].to_numpy()))
+    return steps
+
+
+def _sharing_rare(sets: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` that can be similar enough, of those in ``roots`` (``id, root``) whose root differs.
+
+    All sets are put in one order, rare shingles first.  Two sets that need
+    ``k`` shingles in common have the first of them no later than ``k`` places
+    before the end of either.  Texts that differ from the bulk of a group by
+    too much thus meet only where they share what sets them apart.
+    """
+    common = _commonness(sets)
+
+    def first_places(batches):
+        for batch in batches:
+            for doc, root, found in zip(*batch.columns):
+                found = np.frombuffer(found.as_buffer(), dtype="uint64")
+                steps = common[found % np.uint64(COUNT_SLOTS)]
+                places = np.lexsort((found, steps))[:len(found) * (100 - LEAST_PERCENT) // 100 + 1]
+                places = np.arange(len(places))[steps[places] > 1], places[steps[places] > 1]
+                n = len(places[0])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found[places[1]].view("int64")), pa.array(places[0]), pa.array(np.full(n, len(found))),
+                     pa.array(np.full(n, doc.as_py())), pa.array(np.full(n, root.as_py()))],
+                    names=["shingle", "place", "size", "id", "root"])
+
+    places = stored(sets.join(roots, "id").select("id", "root", "shingles").mapInArrow(
+        first_places, "shingle long, place long, size long, id long, root long"), "rare-shingles")
+    small, large = (places.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("place", "size", "id", "root")])
+                    for side in "ab")
+    # The least overlap of two sets with these sizes, rounded up.
+    least = F.ceil(LEAST_PERCENT * (F.col("size_a") + F.col("size_b")) / (100 + LEAST_PERCENT) - 1e-9)
+    return (
+        small.where(F.col("place_a") <= F.col("size_a") * (1 - 2 * LEAST_PERCENT / (100 + LEAST_PERCENT)) + 1e-9)
+        .join(large, "shingle")
+        .where((F.struct("size_a", "id_a") < F.struct("size_b", "id_b")) & (F.col("root_a") != F.col("root_b"))
+               & (F.col("place_a") <= F.col("size_a") - least) & (F.col("place_b") <= F.col("size_b") - least))
+        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+    )
+
+
 def connected(links: DataFrame) -> DataFrame:
     """Groups of linked nodes: ``node, root`` for every node of ``links`` (``a, b``), root the smallest of its group.
 
@@ -217,30 +280,31 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketches = stored(_sketches(docs), "sketches")
     classes = stored(
         sketches.where("digest IS NOT NULL AND id IS NOT NULL").groupBy("digest")
-        .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_own"), F.first("bands").alias("bands"), F.first("signature").alias("signature")),
+        .agg(F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("signature").alias("signature")),
         "classes")
-    members = classes.select("id", "n_own", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min("id").alias("least"), F.count("*").alias("n")).where("n > 1")
-    members = stored(members.join(shared, "band").select("band", "id", "n_own", "least"), "band-members")
-
-    # First each class with the smallest it shares a band with: one pair for each class, however large the group.
-    stars = members.groupBy("id").agg(F.min("least").alias("b")).where("b < id").select(F.col("id").alias("a"), "b")
-    links = stored(_verified(stored(_estimated(stars, classes), "pairs"), docs), "links")
+    members = classes.select("id", F.explode("bands").alias("band"))
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(members.join(shared, "band"), "band-members")
+
+    # First each class with the most central one it shares a band with: one pair for each class, however large the group.
+    central = members.groupBy("id").agg(F.struct((-F.sum("n")).alias("n"), "id").alias("rank"))
+    members = stored(members.join(central, "id").select("band", "id", "rank"), "band-members")
+    hubs = members.groupBy("band").agg(F.min("rank").alias("hub"))
+    stars = (members.join(hubs, "band").groupBy("id").agg(F.min("hub").alias("hub"))
+             .select(F.col("id").alias("a"), F.col("hub.id").alias("b")).where("a <> b"))
+    pairs = stored(_estimated(stars, classes), "pairs")
+    links = stored(_verified(pairs, _shingle_sets(pairs.select(F.explode(F.array("a", "b")).alias("id")), docs)), "links")
     roots = connected(links)
 
     # Then what shares a band but is not connected yet.
-    grouped = stored(members.select("band", "id", "n_own").join(roots.withColumnRenamed("node", "id"), "id", "left")
-                     .select("band", "id", "n_own", F.coalesce("root", "id").alias("root")), "band-members")
+    grouped = stored(members.select("band", "id").join(roots.withColumnRenamed("node", "id"), "id", "left")
+                     .select("band", "id", F.coalesce("root", "id").alias("root")), "band-members")
     mixed = grouped.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    grouped = stored(grouped.join(mixed.select("band"), "band"), "band-members")
-    # Sets that differ too much in size cannot be similar enough.
-    other = grouped.select("band", F.col("id").alias("b"), F.col("root").alias("other_root"), F.col("n_own").alias("n_other"))
-    alike = 100 * F.least("n_own", "n_other") >= LEAST_PERCENT * F.greatest("n_own", "n_other")
-    rest = (grouped.withColumnRenamed("id", "a").join(other, "band").where(alike & (F.col("root") < F.col("other_root")))
-            .select("a", "b").distinct())
-    rest = stored(_estimated(rest, classes), "pairs")
-    if not rest.isEmpty():
-        roots = connected(links.union(_verified(rest, docs)))
+    apart = stored(grouped.join(mixed.select("band"), "band").select("id", "root").distinct(), "apart")
+    if not apart.isEmpty():
+        sets = _shingle_sets(apart.select("id"), docs)
+        rest = stored(_estimated(_sharing_rare(sets, apart), classes), "pairs")
+        roots = connected(links.union(_verified(rest, sets)))
 
     known = classes.select("digest", F.col("id").alias("node")).join(roots, "node", "left").select(
         "digest", F.coalesce("root", "node").alias("root"))
