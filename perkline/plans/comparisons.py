@@ -7,10 +7,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perkline.functions.dates import ts_lit
 from perkline.functions.money import COST, TOTAL, as_cents, sum_or_zero, to_money
 from perkline.functions.text import normalize_key, normalize_label
 from perkline.operators import rules
+from perkline.plans import costs
 from perkline.plans.payroll import conform_roster
+from perkline.plans.roster import roster_as_of_date
 from perkline.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
 from perkline.sources import tables
 
@@ -177,3 +180,34 @@ def employee_benefit_statement(spark: SparkSession, data_dir: str) -> DataFrame:
         "first_eligible_date",
         F.col("cost_total").alias("total_cost"),
     )
+
+
+def _priced_run(spark: SparkSession, data_dir: str, run_date: dt.date, policy: Policy) -> DataFrame:
+    """The cost table as a run at 09:00 UTC on ``run_date`` saw it: later roster changes and records are unknown."""
+    instant = dt.datetime.combine(run_date, dt.time(9), dt.timezone.utc)
+    qualified = costs.qualified_employees(roster_as_of_date(spark, data_dir, instant))
+    known = tables.activities(spark, data_dir).where(F.col("logged_at") < ts_lit(instant))
+    return costs.benefit_costs(qualified, known, policy, run_date)
+
+
+def benefit_cost_change(spark: SparkSession, data_dir: str,
+                        first: tuple[dt.date, Policy] = (dt.date(2025, 5, 15), DEFAULT_POLICY),
+                        second: tuple[dt.date, Policy] = (DEFAULT_AS_OF, DEFAULT_POLICY)) -> DataFrame:
+    """Why the total benefit cost changed between two monthly runs, one row per employee.
+
+    Each run has its own date and parameters.  The second run's costs count
+    positive and the first's negative, so one aggregation by key gives the
+    change; rows without a key share one row.
+    """
+    signed = [
+        _priced_run(spark, data_dir, *run).select(
+            "employee_id", F.lit(sign).alias("side"), (F.col("bonus_cost") * sign).cast(COST).alias("bonus"),
+            (F.col("wellness_cost") * sign).cast(COST).alias("wellness"))
+        for run, sign in ((first, -1), (second, 1))
+    ]
+    by_key = signed[0].unionByName(signed[1]).groupBy("employee_id").agg(
+        F.min("side").alias("low"), F.max("side").alias("high"),
+        sum_or_zero("bonus", TOTAL).alias("bonus_change"), sum_or_zero("wellness", TOTAL).alias("wellness_change"))
+    movement = F.when(F.col("low") == 1, "joined").when(F.col("high") == -1, "left").otherwise("stayed")
+    return by_key.select("employee_id", movement.alias("movement"), "bonus_change", "wellness_change",
+                         (F.col("bonus_change") + F.col("wellness_change")).cast(TOTAL).alias("cost_change"))

@@ -185,6 +185,29 @@ def quality_report(qualified: DataFrame, costs: DataFrame, policy: Policy = DEFA
     )
 
 
+def assertion_failures(qualified: DataFrame, costs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The rows behind each failed assertion of :func:`quality_report`, for correction at the source.
+
+    A roster row that fails several assertions appears under each; a repeated
+    key appears once with its number of rows, an exceeded budget with the total.
+    """
+    failed = {
+        "employee_id_not_null": F.col("employee_id").isNull(),
+        "gross_salary_not_null": F.col("gross_salary").isNull(),
+        "gross_salary_positive": F.col("gross_salary") <= 0,
+    }
+    names = F.array_compact(F.array(*[F.when(test, F.lit(name)) for name, test in failed.items()]))
+    rows = qualified.select(F.explode(names).alias("check_name"), "employee_id", "gross_salary", "home_address",
+                            "commute_mode")
+    repeated = check_unique(qualified, "employee_id").select(
+        F.lit("employee_id_unique").alias("check_name"), "employee_id", F.col("count").alias("occurrences"))
+    budget = check_max_budget(costs, "total_cost", policy.max_total_cost).select(
+        F.lit("total_cost_budget").alias("check_name"), F.col("total").cast(TOTAL).alias("total_cost"))
+    return (rows.unionByName(repeated, allowMissingColumns=True).unionByName(budget, allowMissingColumns=True)
+            .select("check_name", "employee_id", "gross_salary", "home_address", "commute_mode", "occurrences",
+                    "total_cost"))
+
+
 def budget_check(costs: DataFrame, budget) -> DataFrame:
     total = F.coalesce(F.sum("total_cost"), F.lit(0)).cast(TOTAL)
     b = dec(budget, CENTS)
@@ -229,11 +252,12 @@ def run_cost_models(
     return qualified, costs, report
 
 
-def cost_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_models_job(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY,
+                    as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Monthly cost models: qualified roster, cost table, assertions, budget."""
     _, costs, _ = run_cost_models(
         spark, tables.employees(spark, data_dir), tables.activities(spark, data_dir),
-        table_path(spark, "qualified_employees"), table_path(spark, "benefit_costs"),
+        table_path(spark, "qualified_employees"), table_path(spark, "benefit_costs"), policy, as_of,
     )
     return costs
 
@@ -242,14 +266,21 @@ def qualified_employees_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return qualified_employees(tables.employees(spark, data_dir))
 
 
-def quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_report_job(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY,
+                       as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    q = qualified_employees(tables.employees(spark, data_dir))
+    return quality_report(q, cost_models(spark, data_dir, policy, as_of), policy)
+
+
+def assertion_failures_job(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY,
+                           as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     q = qualified_employees(tables.employees(spark, data_dir))
-    costs = benefit_costs(q, tables.activities(spark, data_dir))
-    return quality_report(q, costs)
+    return assertion_failures(q, cost_models(spark, data_dir, policy, as_of), policy)
 
 
-def budget_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return budget_check(cost_models(spark, data_dir), DEFAULT_POLICY.max_total_cost)
+def budget_check_job(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY,
+                     as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return budget_check(cost_models(spark, data_dir, policy, as_of), policy.max_total_cost)
 
 
 def load_policy(spark: SparkSession, data_dir: str, policy_id: int) -> Policy | None:

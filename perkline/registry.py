@@ -28,6 +28,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "qualified_employees": costs.qualified_employees_job,
     "cost_models_job": costs.cost_models_job,
     "quality_report": costs.quality_report_job,
+    "assertion_failures": costs.assertion_failures_job,
     "budget_check": costs.budget_check_job,
     "benefit_costs_for_policy": costs.benefit_costs_for_policy,
     "cost_rollup_mode_salary_band": costs.cost_rollup_mode_salary_band,
@@ -40,6 +41,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "path_totals_reconciliation": comparisons.path_totals_reconciliation,
     "eligibility_by_commute_mode": comparisons.eligibility_by_commute_mode,
     "employee_benefit_statement": comparisons.employee_benefit_statement,
+    "benefit_cost_change": comparisons.benefit_cost_change,
     "activity_dedup": activity_reports.activity_dedup,
     "duplicate_activity_report": activity_reports.duplicate_activity_report,
     "near_duplicate_activities": activity_reports.near_duplicate_activities,
@@ -71,6 +73,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "activity_validation_quarantine": roster.activity_validation_quarantine,
     "commute_mode_labels": roster.commute_mode_labels,
     "commute_distance_histogram": roster.commute_distance_histogram,
+    "commute_distance_check": roster.commute_distance_check,
     "salary_quantiles_after_bonus": roster.salary_quantiles_after_bonus,
     "headers_ascii": exports.headers_ascii,
     "headers_unicode": exports.headers_unicode,

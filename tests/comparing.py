@@ -22,7 +22,8 @@ def data_dir(sf: str) -> str:
     return path
 
 
-TABLES = ["employees", "activities", "sport_declarations", "roster_changes", "benefit_policies", "export_lines"]
+TABLES = ["employees", "activities", "sport_declarations", "roster_changes", "benefit_policies", "export_lines",
+          "office_locations", "home_locations"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
