@@ -187,19 +187,19 @@ def policy_in_effect_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     policy's rate, threshold, wellness days and daily cost, and is checked
     against that policy's budget.  Records are expanded to the runs whose
     window holds them and counted per (run, key); the roster is expanded to
-    the runs and joined to a run -> policy table of one row per run.
+    the runs and joined to a run -> policy table of one row per run.  A run
+    before the first policy keeps its row, with null policy, costs and budget.
     """
     from perkline.functions.dates import monthly_run_dates
     from perkline.operators.activities import window_runs
 
     policies = load_policies(spark, data_dir)
     runs = [(d, policy_in_force(policies, d)) for d in monthly_run_dates(*IN_EFFECT_RUNS)]
-    runs = [(d, p) for d, p in runs if p is not None]
     schema = ("run_date date, policy_id bigint, policy_name string, bonus_rate decimal(9,6), min_activities int, "
               "per_person decimal(23,2), max_total_cost decimal(18,2)")
     params = spark.createDataFrame(
         [(d, p.policy_id, p.policy_name, p.bonus_rate, p.min_activities, p.daily_cost * p.wellness_days,
-          p.max_total_cost) for d, p in runs], schema)
+          p.max_total_cost) if p else (d, *[None] * 6) for d, p in runs], schema)
     dates = [d for d, _ in runs]
     acts = tables.activities(spark, data_dir).where(F.col("employee_id").isNotNull()
                                                     & F.col("activity_date").isNotNull())
@@ -221,6 +221,8 @@ def policy_in_effect_costs(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(well).cast("long").alias("wellness_eligible"),
         sum_or_zero(total, TOTAL).alias("total_cost"),
     )
-    return g.select("run_date", "policy_id", "policy_name", "employees", "bonus_eligible", "wellness_eligible",
-                    "total_cost", F.col("max_total_cost").alias("budget"),
+    priced = F.col("policy_id").isNotNull()
+    return g.select("run_date", "policy_id", "policy_name", "employees", "bonus_eligible",
+                    F.when(priced, F.col("wellness_eligible")).alias("wellness_eligible"),
+                    F.when(priced, F.col("total_cost")).alias("total_cost"), F.col("max_total_cost").alias("budget"),
                     (F.col("total_cost") <= F.col("max_total_cost")).alias("within_budget"))

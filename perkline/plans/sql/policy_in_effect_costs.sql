@@ -5,7 +5,7 @@ pol AS (
     SELECT * FROM (
         SELECT r.run_date, p.*, row_number() OVER (PARTITION BY r.run_date
                                                    ORDER BY p.effective_from DESC, p.policy_id) AS rk
-        FROM runs r JOIN benefit_policies p ON p.effective_from <= r.run_date)
+        FROM runs r LEFT JOIN benefit_policies p ON p.effective_from <= r.run_date)
     WHERE rk = 1
 ),
 c AS (SELECT r.run_date, a.employee_id, count(*) AS n FROM runs r JOIN activities a
@@ -24,7 +24,7 @@ x AS (
     FROM pol CROSS JOIN employees e LEFT JOIN c ON c.run_date = pol.run_date AND c.employee_id = e.employee_id
 )
 SELECT run_date, policy_id, policy_name, count(*) AS employees, count(*) FILTER (WHERE ok) AS bonus_eligible,
-       count(*) FILTER (WHERE well) AS wellness_eligible,
-       CAST(coalesce(sum(total), 0) AS DECIMAL(38,10)) AS total_cost, max_total_cost AS budget,
+       CASE WHEN policy_id IS NOT NULL THEN count(*) FILTER (WHERE well) END AS wellness_eligible,
+       CASE WHEN policy_id IS NOT NULL THEN CAST(coalesce(sum(total), 0) AS DECIMAL(38,10)) END AS total_cost, max_total_cost AS budget,
        coalesce(sum(total), 0) <= max_total_cost AS within_budget
 FROM x GROUP BY run_date, policy_id, policy_name, max_total_cost

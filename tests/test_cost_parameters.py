@@ -10,6 +10,7 @@ from comparing import data_dir
 from perkline.__main__ import PRICED_JOBS, main
 from perkline.plans.comparisons import benefit_cost_change
 from perkline.plans.costs import assertion_failures_job, cost_models, quality_report_job
+from perkline.plans.policy_analysis import policy_in_effect_costs
 from perkline.policy import DEFAULT_POLICY
 from perkline.registry import QUERIES
 
@@ -59,3 +60,14 @@ def test_swapped_runs_negate_all_changes(spark):
                    for order in (runs, runs[::-1]))
     assert there.keys() == back.keys() and any(r.cost_change for r in there.values())
     assert all(r.cost_change == -back[k].cost_change and r.bonus_change == -back[k].bonus_change for k, r in there.items())
+
+
+def test_runs_before_the_first_policy_are_kept(spark, tmp_path):
+    for name in ("employees", "activities"):
+        spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet").write.parquet(str(tmp_path / f"{name}.parquet"))
+    policies = spark.read.parquet(f"{data_dir('sf0.001')}/benefit_policies.parquet").where("policy_id = 1")
+    policies.withColumn("effective_from", F.lit(dt.date(2025, 1, 1))).write.parquet(str(tmp_path / "benefit_policies.parquet"))
+    rows = {r.run_date: r for r in policy_in_effect_costs(spark, str(tmp_path)).collect()}
+    early, late = rows[dt.date(2024, 12, 15)], rows[dt.date(2025, 1, 15)]
+    assert len(rows) == 12 and early.employees == late.employees
+    assert (early.policy_id, early.total_cost, early.within_budget) == (None, None, None) and late.total_cost > 0
