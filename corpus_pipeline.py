@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkline.llm.languages import UNKNOWN, identify_languages, language_prototypes
+from perkline.llm.languages import DIMENSIONS, UNKNOWN, identify_languages, language_prototypes
 from perkline.llm.near_duplicates import near_duplicates
 from perkline.llm.packing import pack_documents
 from perkline.llm.quality import judge_quality
@@ -25,9 +26,19 @@ def _whole(docs: DataFrame, *columns: str) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a language; those without any letter, or without text, go."""
-    found = identify_languages(_whole(docs, "text"), language_prototypes(docs), key_col="document")
-    return found.where(F.col("lang_pred") != UNKNOWN).select("document.*")
+    """Keep documents in a language; those without any letter, or without text, go.
+
+    A missing language is filled with the predicted one. If no document names
+    its language there is none to predict, and it stays missing.
+    """
+    learned = language_prototypes(docs)
+    # Without languages, one that nothing resembles still tells texts with letters from others.
+    found = identify_languages(_whole(docs, "text"), learned or {"any": np.zeros(DIMENSIONS)}, key_col="document")
+    kept = found.where(F.col("lang_pred") != UNKNOWN)
+    if not learned:
+        return kept.select("document.*")
+    lang = F.coalesce("document.lang", "lang_pred").alias("lang")
+    return kept.select(*[lang if c == "lang" else F.col(f"document.`{c}`") for c in docs.columns])
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
