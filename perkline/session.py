@@ -63,9 +63,15 @@ def run_table_path(spark: SparkSession, name: str) -> str:
     return os.path.join(tables_root(spark), name, f"run-{uuid.uuid4().hex}")
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unique folder for one run's intermediate output."""
-    return os.path.join(tables_root(spark), "_scratch", f"{name}-{uuid.uuid4().hex}")
+def stored_copy(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder of its own and read back.
+
+    Unlike ``cut_lineage`` this evaluates ``df`` once, and later joins are
+    planned from the true size.
+    """
+    path = os.path.join(tables_root(df.sparkSession), "_scratch", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
