@@ -182,6 +182,8 @@ def merkle_manifest(rows: DataFrame, leaf: Column, group: str, order: str, *keep
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
     leaves = rows.select(tree.alias("tree"), F.col(order).alias("place"), leaf.alias("digest"),
                          F.struct(*keep).alias("item"))
+    # Stored first, since sorting by ranges looks at its input twice.
+    leaves = stored(leaves, "leaves")
     groups = _levels(with_positions(leaves, ["place", "digest"], ["tree"]).drop("place"))
 
     subroots = groups[-1].select(F.lit("").alias("tree"), F.col("tree").alias("item"), "digest")

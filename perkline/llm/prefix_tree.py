@@ -236,6 +236,25 @@ def _digest_of_ends(ends: DataFrame) -> DataFrame:
         digest, "key binary, ends_sha256 string")
 
 
+def _with_parents(nodes: DataFrame, partial: DataFrame) -> DataFrame:
+    """Add the smallest conversation of each node's parent as ``parent_conv_id``.
+
+    Beginnings with more than a thousandth of all nodes as children, fewer than
+    a thousand, are broadcast, so that no task gets all children of one.
+    """
+    many = partial.count() / 1000
+    parents = partial.groupBy(F.col("key").alias("parent")).agg(
+        F.min("first").alias("above"), F.sum("n_children").alias("children"))
+    crowded = parents.where(F.col("children") > many).select("parent", F.col("above").alias("crowded"))
+    nodes = nodes.join(F.broadcast(crowded), "parent", "left")
+    # Nodes that have found their parent look themselves up, which spreads them.
+    sought = F.when(F.col("crowded").isNull() & F.col("parent").isNotNull(), F.col("parent")).otherwise(F.col("key"))
+    found = nodes.withColumn("sought", sought).join(
+        parents.select(F.col("parent").alias("sought"), "above"), "sought", "left")
+    return found.withColumn("parent_conv_id", F.when(
+        F.col("parent").isNotNull(), F.coalesce("crowded", "above")))
+
+
 def turn_id(role: Column, text: Column) -> Column:
     """The id of a turn; null counts as empty."""
     role, text = F.coalesce(role, F.lit("")), F.coalesce(text, F.lit(""))
@@ -275,8 +294,7 @@ def prefix_nodes(turns: DataFrame, conversations: DataFrame | None = None) -> Da
         F.min("first").alias("conv_id"), F.first("depth").alias("depth"), F.first("parent").alias("parent"),
         *[F.sum(c).alias(name) for c, name in (("n", "n_convs"), ("n_children", "n_children"),
                                                ("n_leaves", "n_leaves"), ("saved", "saved_tokens"))])
-    parents = partial.groupBy(F.col("key").alias("parent")).agg(F.min("first").alias("parent_conv_id"))
     ends = _digest_of_ends(partial.select("key", F.explode("ends").alias("conv_id")))
-    return nodes.join(ends, "key", "left").join(parents, "parent", "left").select(
+    return _with_parents(nodes, partial).join(ends, "key", "left").select(
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
         F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
