@@ -81,7 +81,8 @@ class Codec:
     def __init__(self, path: str):
         splitter = Splitter(path)
         merger = Merger(splitter.model)
-        self._ids = PieceIds(splitter, lambda pieces: list(map(merger.encode, pieces)))
+        self._ids = PieceIds(splitter, lambda pieces: (
+            (p, np.array(merger.encode(p), dtype="<u4").tobytes()) for p in pieces))
         strings = {i: s for s, i in splitter.model["vocab"].items()} | {i: s for s, i in splitter.added.items()}
         self.strings = [strings.get(i, "") for i in range(max(strings) + 1)]
         # Without a decoder in the file, tokens are separated by one space.

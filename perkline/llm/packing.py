@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import zlib
 from collections import defaultdict
+from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -62,6 +64,20 @@ class Packing:
                     return i, c
         return None
 
+    def _offers(self, b: int) -> Iterator[list[int]]:
+        """Single pieces of a bin, then pairs; of equally long ones, one stands for all.
+
+        The lengths add up to the capacity at most, so few of them differ.
+        """
+        alike: dict[int, list[int]] = defaultdict(list)
+        for i in self.bins[b]:
+            alike[self.length[i]].append(i)
+        for same in alike.values():
+            yield same[:1]
+        for one, other in combinations(alike.values(), 2):
+            yield [one[0], other[0]]
+        yield from (same[:2] for same in alike.values() if len(same) > 1)
+
     def _trade(self, b: int, out: list[int], c: int, back: int) -> None:
         """``b`` gives ``out`` to ``c`` for the longer piece ``back``."""
         for i in out:
@@ -90,12 +106,9 @@ class Packing:
             for b in sorted(order, key=self.fill.__getitem__, reverse=True):
                 while 0 < self.fill[b] < self.capacity:
                     room = self.capacity - self.fill[b]
-                    items = self.bins[b]
                     found = self._find(1, room, b)
                     best = (self.length[found[0]], [], found) if found else (0, [], None)
-                    singles = [[i] for i in items]
-                    pairs = [[i, j] for k, i in enumerate(items) for j in items[:k]] if len(items) <= 8 else []
-                    for out in singles + pairs:
+                    for out in self._offers(b):
                         if best[0] == room:
                             break
                         size = sum(self.length[i] for i in out)

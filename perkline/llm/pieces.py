@@ -13,7 +13,7 @@ import json
 import os
 import re
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -61,8 +61,20 @@ class Splitter:
         self._find = regex.compile(pattern.format(L=r"\p{L}", N=r"\p{N}", S=_SPACE)).findall
         latin = {"L": _latin("L"), "N": _latin("N"), "S": "\t-\r \x85\xa0"}
         self._find_latin = re.compile(pattern.format(**latin)).findall
+        self._path, self._known, self._new = path, set(), set()
+
+    def _has_new_characters(self, text: str) -> bool:
+        """Whether a text has characters that Python's Unicode tables lack; the library may know them."""
+        if unseen := set(text) - self._known:
+            self._new |= {c for c in unseen if unicodedata.category(c) == "Cn"}
+            self._known |= unseen
+        return bool(self._new) and not self._new.isdisjoint(text)
 
     def _plain(self, text: str) -> list[str]:
+        if not _is_latin(text) and self._has_new_characters(text):
+            tokenizer = _tokenizer(self._path)
+            text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            return [text[a:b] for _, (a, b) in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
         if self.lowercase:
             if not text.isascii():
                 # Lower case here goes character by character: no final sigma.
@@ -80,46 +92,82 @@ class Splitter:
         return out
 
 
-class PieceIds(dict):
+class PieceIds:
     """Ids of each piece as unsigned 32-bit bytes, computed when first asked for."""
 
-    def __init__(self, splitter: Splitter, encode: Callable[[list[str]], list[list[int]]]):
-        super().__init__()
+    def __init__(self, splitter: Splitter, encode: Callable[[list[str]], Iterable[tuple[str, bytes]]]):
         self._splitter, self._encode = splitter, encode
+        self._added = {piece: np.array([i], dtype="<u4").tobytes() for piece, i in splitter.added.items()}
+        self._ids = dict(self._added)
         self.largest_id = max([*splitter.model["vocab"].values(), *splitter.added.values()])
 
-    def _add(self, pieces: list[str]) -> None:
-        added = self._splitter.added
-        for piece, ids in zip(pieces, self._encode(pieces), strict=True):
-            self[piece] = np.array([added[piece]] if piece in added else ids, dtype="<u4").tobytes()
-
-    def __missing__(self, piece: str) -> bytes:
-        self._add([piece])
-        return self[piece]
-
     def of(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of whole texts; a null text is an empty one."""
-        if len(self) >= MAX_STORED_PIECES:
-            self.clear()
+        if len(self._ids) >= MAX_STORED_PIECES:
+            self._ids = dict(self._added)
         split = [self._splitter.split(text or "") for text in texts]
-        if new := {piece for pieces in split for piece in pieces if piece not in self}:
-            self._add(list(new))
-        return [np.frombuffer(b"".join(map(self.__getitem__, pieces)), dtype="<u4") for pieces in split]
+        if new := set().union(*split).difference(self._ids):
+            self._ids.update(self._encode(list(new)))
+        return [np.frombuffer(b"".join(map(self._ids.__getitem__, pieces)), dtype="<u4") for pieces in split]
+
+
+class JoinedEncoder:
+    """Encodes many pieces as one text, which costs far less than one call for each.
+
+    Pieces that are sure to be split again where they were joined are joined;
+    the ids are then cut where the pieces end.
+    """
+
+    def __init__(self, tokenizer, splitter: Splitter):
+        self._tokenizer = tokenizer
+        suffix = splitter.model.get("end_of_word_suffix")
+        self._words = bool(suffix)
+        names = [""] * (max([*splitter.model["vocab"].values(), *splitter.added.values()]) + 1)
+        for name, i in splitter.model["vocab"].items():
+            names[i] = name
+        # A token ends a word, or is as many bytes long as its name has characters.
+        self._weight = np.array([name.endswith(suffix) if suffix else len(name) for name in names], dtype="int64")
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype="<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def __call__(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
+        joined = pieces if self._words else [p for p in pieces if p[0] == " " and len(p) > 1 and not p.isspace()]
+        alone = [] if self._words else [p for p in pieces if p[0] != " " or len(p) == 1 or p.isspace()]
+        if joined:
+            text = (" " if self._words else "").join(joined)
+            ids = self._encode([text])[0]
+            if self._words:
+                ends = np.arange(1, len(joined) + 1)
+            else:
+                ends = np.cumsum([*map(len, joined)] if text.isascii() else [len(p.encode()) for p in joined])
+            reached = np.cumsum(self._weight[ids])
+            cuts = np.searchsorted(reached, ends)
+            if reached[-1] == ends[-1] and (reached[cuts] == ends).all():
+                flat, cuts = ids.tobytes(), [0, *(4 * cuts + 4).tolist()]
+                yield from zip(joined, map(flat.__getitem__, map(slice, cuts, cuts[1:])))
+            else:
+                alone = pieces
+        yield from zip(alone, (ids.tobytes() for ids in self._encode(alone)))
 
 
 @functools.cache
-def library_ids(path: str) -> PieceIds:
-    """Piece ids by the ``tokenizers`` library, one store for each worker process."""
+def _tokenizer(path: str):
+    """A vocabulary file as the ``tokenizers`` library reads it."""
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker for each core
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return PieceIds(
-        Splitter(path),
-        lambda pieces: [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)],
-    )
+    return tokenizer
+
+
+@functools.cache
+def library_ids(path: str) -> PieceIds:
+    """Piece ids by the ``tokenizers`` library, one store for each worker process."""
+    splitter = Splitter(path)
+    return PieceIds(splitter, JoinedEncoder(_tokenizer(path), splitter))
 
 
 def text_groups(batches: Iterator[pa.RecordBatch], rows: int = 64) -> Iterator[tuple[pa.Array, list[str | None]]]:
