@@ -55,8 +55,8 @@ def versioned(roster: DataFrame) -> DataFrame:
     )
 
 
-def upsert_newer(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply a batch of events to a versioned roster, idempotently.
+def newer_rows(state: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows that a batch of events gives to a versioned roster, one for each key that changes.
 
     An event older than the version already applied to its key, or equal to
     it (a re-delivered id), changes nothing; deletes leave a tombstone that
@@ -67,14 +67,18 @@ def upsert_newer(state: DataFrame, changes: DataFrame) -> DataFrame:
         "employee_id", F.struct("_changed_at", "_change_id").alias("_cur"))
     newer = last.join(current, "employee_id", "left").where(
         F.col("_cur").isNull() | (F.struct("changed_at", "change_id") > F.col("_cur")))
-    kept = state.join(newer.select("employee_id"), "employee_id", "left_anti")
-    added = newer.select(
+    return newer.select(
         *ROSTER_COLUMNS,
         F.col("changed_at").alias("_changed_at"),
         F.col("change_id").alias("_change_id"),
         (F.col("op") == "delete").alias("_deleted"),
     ).withColumn("gross_salary", F.when(~F.col("_deleted"), F.col("gross_salary")))
-    return kept.unionByName(added)
+
+
+def upsert_newer(state: DataFrame, changes: DataFrame) -> DataFrame:
+    """Apply a batch of events to a versioned roster, idempotently."""
+    added = newer_rows(state, changes)
+    return state.join(added.select("employee_id"), "employee_id", "left_anti").unionByName(added)
 
 
 def current_rows(state: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from perkline.plans import (
     roster,
     storage,
 )
-from perkline.streaming import activity_streams, incremental, roster_stream
+from perkline.streaming import activity_streams, benefit_stream, incremental, roster_stream
 
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -91,6 +91,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "activity_stream_wellness": activity_streams.activity_stream_wellness,
     "daily_activity_stream_totals": activity_streams.daily_activity_stream_totals,
     "roster_change_stream_upsert": roster_stream.roster_change_stream_upsert,
+    "benefit_status_stream": benefit_stream.benefit_status_stream,
     "activity_incremental_ingest": incremental.activity_incremental_ingest,
     "cost_forecast_next_months": insights.cost_forecast_next_months,
     "wellness_eligibility_forecast": insights.wellness_eligibility_forecast,
