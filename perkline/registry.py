@@ -10,6 +10,7 @@ from perkline.plans import (
     activity_reports,
     comparisons,
     costs,
+    erasure,
     exports,
     generation,
     insights,
@@ -81,6 +82,8 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "roster_csv_scan": exports.roster_csv_scan,
     "activities_csv_scan": exports.activities_csv_scan,
     "sports_csv_scan_skip_bad": exports.sports_csv_scan_skip_bad,
+    "payroll_from_exports": exports.payroll_from_exports,
+    "departed_employee_erasure": erasure.departed_employee_erasure,
     "source_fallback": generation.source_fallback,
     "activity_generation_job": generation.activity_generation_job,
     "activities_csv_export": storage.activities_csv_export,

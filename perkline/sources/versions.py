@@ -74,6 +74,12 @@ class VersionedTables:
         merged = rows.join(changed, F.col(key) == F.col("_key"), "left")
         return merged.where(F.col("_newest").isNull() | (F.col(VERSION) == F.col("_newest"))).select(*rows.columns)
 
+    def superseded(self) -> list[str]:
+        """Folders that the present tables no longer need, for the retention rule to remove."""
+        entries = [tuple(e) for e in self._entries()]
+        needed = {part[2] for name in {e[1] for e in entries} for part in self._parts(name, None)}
+        return [e[2] for e in entries if e[2] not in needed]
+
     def compact(self, name: str, rows: DataFrame) -> None:
         """Replace a table's versions by one that holds ``rows``, its present content."""
         version = self.versions()[-1]

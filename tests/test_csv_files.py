@@ -66,7 +66,8 @@ def test_payroll_from_csv_equals_payroll_on_typed_tables(spark, tmp_path):
     want = sorted(tuple(r) for r in payroll(emp, typed).collect())
     assert got == want
     assert dict((r[0], r[2]) for r in got) == {"ab1": 1, "2": 0, "3": 2, "4": 0}
-    assert published == [{"employees": 4, "payouts": 1, "total_bonus": Decimal("1500.00")}]
+    assert published == [{"employees": 4, "payouts": 1, "total_bonus": Decimal("1500.00"),
+                          "message": "Payroll run complete: 4 employees, 1 bonus payouts, 1,500.00 € in bonuses."}]
 
 
 def test_missing_distance_column_defaults(spark, tmp_path, caplog):
