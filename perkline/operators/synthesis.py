@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perkline.functions.dates import date_lit
+from perkline.operators.joins import broadcast_if_small
+from perkline.operators.ranks import with_positions
 
 COHORT_SIZE = 20
 COHORT_RECORDS = (15, 30)
@@ -26,7 +28,6 @@ DESCRIPTION_WORDS = (
     "vent montée descente boucle retour tranquille intense agréable longue courte"
 ).split()
 DESCRIPTION_LENGTH = 6
-MAX_SPORTS = 1_000_000
 
 
 def draw(seed: int, key: Column, row: Column, field: str) -> Column:
@@ -67,17 +68,13 @@ def synthesize_activities(keys: DataFrame, sports: DataFrame, as_of: dt.date, se
     """Records for every key: 15-30 for the cohort, 0-12 for the others.
 
     ``keys`` has ``employee_id`` (distinct); ``sports`` has ``sport`` (the
-    domain).  The sport list is ranked and joined by a drawn rank; its size is
-    counted first and checked, so the broadcast is bounded.
+    domain, of any size).  The sports are numbered in order and joined by a
+    drawn number.
     """
-    n_sports = sports.count()
+    ranked = with_positions(sports, ["sport"], name="_rank").withColumn("_rank", (F.col("_rank") + 1).cast("int"))
+    n_sports = ranked.count()
     if n_sports == 0:
         raise ValueError("no sports to draw from")
-    if n_sports > MAX_SPORTS:
-        raise ValueError(f"sport domain has {n_sports} values; at most {MAX_SPORTS} are supported")
-    from pyspark.sql import Window
-
-    ranked = sports.select(F.row_number().over(Window.orderBy("sport")).alias("_rank"), "sport")
     cohort = sample_exact(keys, COHORT_SIZE, seed).withColumn("_cohort", F.lit(True))
     k = F.col("employee_id")
     zero = F.lit(0)
@@ -101,6 +98,6 @@ def synthesize_activities(keys: DataFrame, sports: DataFrame, as_of: dt.date, se
         draw_between(seed, k, r, "calories", 150, 1200).alias("calories_kcal"),
         sentence.alias("description"),
     )
-    out = recs.join(F.broadcast(ranked), "_rank")
+    out = recs.join(broadcast_if_small(ranked, what="sports"), "_rank")
     return out.select("activity_id", "employee_id", "activity_date", F.col("sport").alias("activity_type"),
                       "duration_min", "distance_km", "calories_kcal", "description")

@@ -23,6 +23,7 @@ from perkline.functions.dates import (
 from perkline.functions.labels import canonical_label
 from perkline.functions.text import normalize_key
 from perkline.operators.activities import dedup_activities, duplicate_report, near_duplicates, window_runs
+from perkline.operators.ranks import with_positions
 from perkline.policy import DEFAULT_AS_OF, DEFAULT_SPORTS, DEFAULT_POLICY
 from perkline.session import cut_lineage
 from perkline.sources import tables
@@ -276,8 +277,7 @@ def declared_sport_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     sports = tables.sport_declarations(spark, data_dir).select("sport").where(F.col("sport").isNotNull()).distinct()
     if sports.isEmpty():
         sports = spark.createDataFrame([(s,) for s in DEFAULT_SPORTS], "sport string")
-    # The domain is one row per distinct label, so a global ranking is cheap.
-    return sports.select(F.row_number().over(Window.orderBy("sport")).cast("int").alias("sport_rank"), "sport")
+    return with_positions(sports, ["sport"]).select((F.col("position") + 1).cast("int").alias("sport_rank"), "sport")
 
 
 def approx_duration_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:

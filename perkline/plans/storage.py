@@ -12,8 +12,9 @@ from perkline.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, month_star
 from perkline.functions.text import normalize_key
 from perkline.plans.payroll import PAYROLL_COLUMNS, conform_roster, payroll_activity_counts, payroll_from_counts
 from perkline.policy import DEFAULT_POLICY
-from perkline.session import cut_lineage, run_table_path, table_path
+from perkline.session import run_table_path, table_path
 from perkline.sources import files, tables
+from perkline.sources.versions import VersionedTables
 
 ACTIVITY_SCHEMA = (
     "activity_id string, employee_id string, activity_date date, activity_type string, duration_min int, "
@@ -97,51 +98,42 @@ def payroll_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UPSERT_START = dt.datetime(2025, 5, 15, 9, tzinfo=dt.timezone.utc)
 UPSERT_END = dt.datetime(2025, 6, 15, 9, tzinfo=dt.timezone.utc)
-PAYROLL_BUCKETS = 16
+PAYROLL = "payroll"
 
 
-def _bucket(key_col) -> F.Column:
-    return F.when(F.col(key_col).isNull(), F.lit(-1)).otherwise(F.pmod(F.xxhash64(F.col(key_col)), F.lit(PAYROLL_BUCKETS)))
+def store_payroll(stored: VersionedTables, payroll_df: DataFrame, run: int) -> None:
+    """Begin a stored payroll with the rows of one run."""
+    stored.put(PAYROLL, payroll_df.withColumn("changed", F.lit(False)), run, whole=True)
+    stored.commit(run)
 
 
-def write_bucketed_payroll(payroll_df: DataFrame, target: str) -> None:
-    """Store payroll rows partitioned by a hash bucket of the key, with a row
-    id and a ``changed`` flag (false at first)."""
-    out = payroll_df.withColumn("row_id", F.monotonically_increasing_id()).withColumn("changed", F.lit(False))
-    files.write_partitions(out.withColumn("bucket", _bucket("employee_id")), target, "bucket")
+def apply_payroll_delta(stored: VersionedTables, delta_activities: DataFrame, run: int) -> None:
+    """Add the activities logged since the last run to a stored payroll.
 
-
-def apply_payroll_delta(spark: SparkSession, target: str, delta_activities: DataFrame) -> None:
-    """Add newly logged activities to a bucketed payroll table in place.
-
-    The delta is counted per key (payroll rules); only buckets holding a key
-    with new activities are recomputed and replaced with a dynamic partition
-    overwrite, so every other bucket's files are left untouched.  Money
-    columns do not depend on counts, so they are kept.
+    Only rows whose count changes are written; reading merges them over the
+    older ones (see ``VersionedTables.compact`` for writing the table out in
+    full).  Money columns do not depend on counts, so they are kept.  A ``run``
+    that was applied before changes nothing.
     """
+    if run in stored.versions():
+        return
     delta = payroll_activity_counts(delta_activities).withColumnRenamed("activity_count", "_delta")
-    current = spark.read.parquet(target)
-    touched = delta.select(_bucket("employee_id").alias("bucket")).distinct()
-    affected = current.join(touched, "bucket", "left_semi").join(delta, "employee_id", "left")
-    delta_n = F.coalesce(F.col("_delta"), F.lit(0))
-    updated = affected.withColumn("changed", delta_n > 0) \
-        .withColumn("_n", (F.col("activity_count") + delta_n).cast("long")) \
-        .withColumn("activity_count", F.col("_n")) \
-        .withColumn("wellness_eligible", F.col("_n") >= F.lit(DEFAULT_POLICY.min_activities)) \
-        .select(*current.columns)
-    # The new rows are read from the partitions being replaced: materialise
-    # them before the overwrite.
-    files.write_partitions(cut_lineage(updated), target, "bucket")
+    count = (F.col("activity_count") + F.col("_delta")).cast("long")
+    changed = stored.latest(PAYROLL, "employee_id").join(delta, "employee_id").withColumns({
+        "activity_count": count, "wellness_eligible": count >= F.lit(DEFAULT_POLICY.min_activities),
+        "changed": F.lit(True)})
+    stored.put(PAYROLL, changed.select(*PAYROLL_COLUMNS, "changed"), run)
+    stored.commit(run)
 
 
 def payroll_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the payroll table from the 2025-05-15 run to the 2025-06-15 run
     by applying only the activities logged in between."""
     emp, acts = tables.employees(spark, data_dir), tables.activities(spark, data_dir)
-    target = run_table_path(spark, "payroll_incremental")
+    stored = VersionedTables(spark, run_table_path(spark, "payroll_incremental"))
     start = payroll_from_counts(conform_roster(emp), payroll_activity_counts(
         acts.where(F.col("logged_at") < ts_lit(UPSERT_START))))
-    write_bucketed_payroll(start, target)
-    apply_payroll_delta(spark, target, acts.where((F.col("logged_at") >= ts_lit(UPSERT_START))
-                                                  & (F.col("logged_at") < ts_lit(UPSERT_END))))
-    return spark.read.parquet(target).select(*PAYROLL_COLUMNS, "changed")
+    store_payroll(stored, start, UPSERT_START.toordinal())
+    apply_payroll_delta(stored, acts.where((F.col("logged_at") >= ts_lit(UPSERT_START))
+                                           & (F.col("logged_at") < ts_lit(UPSERT_END))), UPSERT_END.toordinal())
+    return stored.latest(PAYROLL, "employee_id").select(*PAYROLL_COLUMNS, "changed")

@@ -129,39 +129,39 @@ def test_generation_job_writes_csv(spark, tables_dir):
     assert sorted(comparing.spark_rows(out)) == sorted(comparing.spark_rows(direct))
 
 
-def test_payroll_delta_rewrites_only_touched_buckets(spark, tmp_path):
+def test_payroll_delta_writes_only_changed_rows(spark, tmp_path):
     from perkline.plans.payroll import payroll
+    from perkline.sources.versions import VersionedTables
 
     d = data_dir("sf0.001")
     emp = spark.read.parquet(os.path.join(d, "employees.parquet"))
     acts = spark.read.parquet(os.path.join(d, "activities.parquet"))
-    target = str(tmp_path / "payroll")
-    storage.write_bucketed_payroll(payroll(emp, acts), target)
+    stored = VersionedTables(spark, str(tmp_path / "payroll"))
+    storage.store_payroll(stored, payroll(emp, acts), 1)
 
     def stamps():
-        out = {}
-        for root, _dirs, names in os.walk(target):
-            for n in names:
-                if n.endswith(".parquet"):
-                    out[os.path.join(root, n)] = os.path.getmtime(os.path.join(root, n))
-        return out
+        return {os.path.join(root, n): os.path.getmtime(os.path.join(root, n))
+                for root, _dirs, names in os.walk(tmp_path) for n in names if n.endswith(".parquet")}
 
     before = stamps()
     key = emp.where(F.col("employee_id").isNotNull()).orderBy("employee_id").first().employee_id
-    # A made-up new activity for one roster key.
-    new = spark.createDataFrame([("new-1", key, dt.date(2025, 6, 1), "Yoga", dt.datetime(2025, 6, 1))],
+    # Made-up new activities: one for a roster key, one for an unknown key.
+    new = spark.createDataFrame([("new-1", key, dt.date(2025, 6, 1), "Yoga", dt.datetime(2025, 6, 1)),
+                                 ("new-2", "nobody", dt.date(2025, 6, 1), "Yoga", dt.datetime(2025, 6, 1))],
                                 "activity_id string, employee_id string, activity_date date, activity_type string, "
                                 "logged_at timestamp")
-    storage.apply_payroll_delta(spark, target, new)
+    storage.apply_payroll_delta(stored, new, 2)
     after = stamps()
-    bucket_of = {p.split("bucket=")[1].split(os.sep)[0] for p in after if p not in before}
-    assert len(bucket_of) == 1
-    untouched = [p for p in before if f"bucket={next(iter(bucket_of))}" not in p]
-    assert untouched and all(after.get(p) == before[p] for p in untouched)
-    rows = spark.read.parquet(target)
-    assert rows.count() == emp.count()
-    changed = rows.where("changed").select("employee_id").distinct().collect()
-    assert [r.employee_id for r in changed] == [key.lower()]
+    assert all(after.get(p) == t for p, t in before.items())
+    of_key = emp.where(F.lower("employee_id") == key.lower()).count()
+    assert stored.rows("payroll").count() == emp.count() + of_key
+    rows = stored.latest("payroll", "employee_id").drop("changed", "_version")
+    expected = payroll(emp, acts.unionByName(new, allowMissingColumns=True))
+    assert sorted(comparing.spark_rows(rows)) == sorted(comparing.spark_rows(expected))
+    changed = stored.latest("payroll", "employee_id").where("changed").collect()
+    assert {r.employee_id for r in changed} == {key.lower()}
+    storage.apply_payroll_delta(stored, new, 2)  # applied again, it changes nothing
+    assert stamps() == after
 
 
 def test_default_sports_when_none_is_declared(spark, tmp_path):
