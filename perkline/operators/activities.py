@@ -4,6 +4,7 @@ near-duplicate detection, and date-window counts."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,8 +89,30 @@ def near_duplicates(dedup: DataFrame, max_seconds: int = NEAR_DUPLICATE_SECONDS)
     )
 
 
-def run_dates_array(run_dates: list[dt.date]) -> Column:
-    return F.array(*[F.lit(d) for d in run_dates])
+def held_by(run: dt.date, date_col: str = "activity_date", months: int = 12) -> Column:
+    """Whether the trailing window of ``run`` holds a date: run - months <= date <= run (calendar months)."""
+    return F.col(date_col).between(date_lit(months_back(run, months)), date_lit(run))
+
+
+def held_by_any(run_dates: list[dt.date], date_col: str = "activity_date", months: int = 12) -> Column:
+    """The span from the first window to the last run: a filter that reaches the scan."""
+    return F.col(date_col).between(date_lit(months_back(min(run_dates), months)), date_lit(max(run_dates)))
+
+
+def counts_per_run(records: DataFrame, run_dates: list[dt.date],
+                   **conditions: Callable[[dt.date], Column]) -> DataFrame:
+    """Per run date and key, the number of records that meet each condition on the run date.
+
+    A record is looked at once and never copied: every run has a counter of its
+    own in one partial aggregate by ``employee_id``, which is null for none of
+    the records, and only the finished counters of a key become rows.  Keys
+    without any such record at a run have no row for it.
+    """
+    counted = records.groupBy("employee_id").agg(*[
+        F.array(*[F.count_if(condition(d)) for d in run_dates]).alias(name) for name, condition in conditions.items()])
+    runs = F.array(*[F.lit(d) for d in run_dates]).alias("run_date")
+    rows = counted.select("employee_id", F.inline(F.arrays_zip(runs, *conditions)))
+    return rows.where(" + ".join(conditions) + " > 0").select("run_date", "employee_id", *conditions)
 
 
 def window_runs(date_col: str, run_dates: list[dt.date], months: int = 12) -> Column:
@@ -112,11 +135,7 @@ def in_window(date_col: str, as_of: dt.date, months: int = 12, upper: bool = Tru
     return cond & (x <= date_lit(as_of)) if upper else cond
 
 
-def day_index(d) -> Column:
-    return F.unix_date(d if isinstance(d, Column) else F.col(d))
-
-
 __all__ = [
     "dedup_activities", "duplicate_report", "near_duplicates", "window_runs", "in_window",
-    "run_dates_array", "day_index", "MICROS_PER_DAY",
+    "held_by", "held_by_any", "counts_per_run", "MICROS_PER_DAY",
 ]

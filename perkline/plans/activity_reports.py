@@ -22,7 +22,9 @@ from perkline.functions.dates import (
 )
 from perkline.functions.labels import canonical_label
 from perkline.functions.text import normalize_key
-from perkline.operators.activities import dedup_activities, duplicate_report, near_duplicates, window_runs
+from perkline.operators.activities import (
+    counts_per_run, dedup_activities, duplicate_report, held_by, held_by_any, near_duplicates, window_runs,
+)
 from perkline.operators.ranks import with_positions
 from perkline.policy import DEFAULT_AS_OF, DEFAULT_SPORTS, DEFAULT_POLICY
 from perkline.session import cut_lineage
@@ -72,13 +74,9 @@ def top_active_employees(spark: SparkSession, data_dir: str, as_of: dt.date = DE
     The ranking is a top-k (``TakeOrderedAndProject``), so only ``limit`` rows
     per partition travel; the roster lookup then joins against those rows.
     """
-    d = dedup_activities(_acts(spark, data_dir), ["employee_id", "activity_date"])
-    start = months_back(as_of, 12)
-    counts = (
-        d.where(F.col("employee_id").isNotNull()
-                & (F.col("activity_date") >= date_lit(start)) & (F.col("activity_date") <= date_lit(as_of)))
-        .groupBy("employee_id").agg(F.count(F.lit(1)).alias("activities"))
-    )
+    d = dedup_activities(_acts(spark, data_dir).where(F.col("employee_id").isNotNull() & held_by(as_of)),
+                         ["employee_id", "activity_date"])
+    counts = d.groupBy("employee_id").agg(F.count(F.lit(1)).alias("activities"))
     # The top rows are used twice below; materialise them (at most ``limit``
     # rows) so the log is not ranked twice.
     top = cut_lineage(counts.orderBy(F.col("activities").desc(), F.col("employee_id").asc()).limit(limit))
@@ -376,15 +374,13 @@ SNAPSHOT_FIRST, SNAPSHOT_LAST = dt.date(2024, 6, 15), dt.date(2025, 6, 15)
 def monthly_benefit_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wellness eligibility recomputed at each monthly run date of the year.
 
-    Each record is expanded to the (at most 13) run windows that hold it and
-    counted with a partial aggregate; the roster is expanded to the run dates
-    and joined to those counts.
+    Records are counted for all runs at once; the roster is expanded to the run
+    dates and joined to those counts.
     """
     runs = monthly_run_dates(SNAPSHOT_FIRST, SNAPSHOT_LAST)
     t = DEFAULT_POLICY.min_activities
-    a = _acts(spark, data_dir).where(F.col("employee_id").isNotNull() & F.col("activity_date").isNotNull())
-    counts = a.select("employee_id", F.explode(window_runs("activity_date", runs)).alias("run_date")) \
-        .groupBy("run_date", "employee_id").agg(F.count(F.lit(1)).alias("n"))
+    a = _acts(spark, data_dir).where(F.col("employee_id").isNotNull() & held_by_any(runs))
+    counts = counts_per_run(a, runs, n=held_by)
     grid = _roster_keys(spark, data_dir).select(F.explode(F.array(*[F.lit(d) for d in runs])).alias("run_date"),
                                                 "employee_id")
     out = grid.join(counts, ["run_date", "employee_id"], "left")
@@ -441,12 +437,13 @@ def _run_grid(runs) -> DataFrame:
 def late_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per monthly run: records of its window that arrived after it ran."""
     runs = monthly_run_dates(LATE_FIRST, LATE_LAST)
-    d = dedup_activities(_acts(spark, data_dir), ["employee_id", "activity_date", "logged_at"]).where(
-        F.col("employee_id").isNotNull() & F.col("activity_date").isNotNull())
-    exploded = d.select("employee_id", "activity_date", "logged_at",
-                        F.explode(window_runs("activity_date", runs)).alias("run_date"))
-    missed = exploded.where(F.col("logged_at") >= _run_instant(F.col("run_date"))) \
-        .withColumn("delay", F.datediff(utc_date("logged_at"), F.col("activity_date")))
+    # Copies agree on the date, so records outside all windows go before they are deduplicated.
+    d = dedup_activities(_acts(spark, data_dir).where(F.col("employee_id").isNotNull() & held_by_any(runs)),
+                         ["employee_id", "activity_date", "logged_at"])
+    # Only the runs that a record missed become rows.
+    late_for = F.filter(window_runs("activity_date", runs), lambda run: F.col("logged_at") >= _run_instant(run))
+    missed = d.select("employee_id", F.datediff(utc_date("logged_at"), F.col("activity_date")).alias("delay"),
+                      F.explode(late_for).alias("run_date"))
     # One aggregation per run: the exact median (discrete, position ceil(n/2))
     # keeps one counter per distinct delay, so its memory is bounded.
     per_run = missed.groupBy("run_date").agg(
@@ -467,13 +464,10 @@ def late_data_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """(run, employee) pairs whose eligibility changes once late records count."""
     runs = monthly_run_dates(LATE_FIRST, LATE_LAST)
     t = DEFAULT_POLICY.min_activities
-    d = dedup_activities(_acts(spark, data_dir), ["employee_id", "activity_date", "logged_at"]).where(
-        F.col("employee_id").isNotNull() & F.col("activity_date").isNotNull())
-    exploded = d.select("employee_id", "logged_at", F.explode(window_runs("activity_date", runs)).alias("run_date")) \
-        .withColumn("run_at", _run_instant(F.col("run_date")))
-    counts = exploded.groupBy("run_date", "employee_id").agg(
-        F.count_if(F.col("logged_at") < F.col("run_at")).cast("long").alias("count_at_run"),
-        F.count(F.lit(1)).alias("count_now"))
+    d = dedup_activities(_acts(spark, data_dir).where(F.col("employee_id").isNotNull() & held_by_any(runs)),
+                         ["employee_id", "activity_date", "logged_at"])
+    counts = counts_per_run(d, runs, count_now=held_by, count_at_run=lambda run: (
+        held_by(run) & (F.col("logged_at") < _run_instant(F.lit(run)))))
     counts = counts.withColumn("eligible_at_run", F.col("count_at_run") >= t) \
         .withColumn("eligible_now", F.col("count_now") >= t) \
         .where(F.col("eligible_at_run") != F.col("eligible_now"))

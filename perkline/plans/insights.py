@@ -15,11 +15,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkline.functions.dates import date_lit, monthly_run_dates, months_back, week_monday
+from perkline.functions.dates import date_lit, monthly_run_dates, months_back, week_monday, utc_midnight
 from perkline.functions.labels import attach_canonical
 from perkline.functions.money import to_money
 from perkline.operators import rules
-from perkline.operators.activities import dedup_activities, window_runs
+from perkline.operators.activities import counts_per_run, dedup_activities, held_by, held_by_any
 from perkline.operators.joins import broadcast_if_small
 from perkline.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
 from perkline.session import cut_lineage
@@ -40,9 +40,8 @@ def _policy_row(spark: SparkSession, data_dir: str, policy_id: int = 1) -> Polic
 def monthly_cost_history(employees: DataFrame, activities: DataFrame, run_dates: list[dt.date],
                          policy: Policy) -> DataFrame:
     """Cost-rule totals as priced at each monthly run (window ending at the run)."""
-    a = activities.where(F.col("employee_id").isNotNull() & F.col("activity_date").isNotNull())
-    counts = a.select("employee_id", F.explode(window_runs("activity_date", run_dates)).alias("run_date")) \
-        .groupBy("run_date", "employee_id").agg(F.count(F.lit(1)).alias("n"))
+    a = activities.where(F.col("employee_id").isNotNull() & held_by_any(run_dates))
+    counts = counts_per_run(a, run_dates, n=held_by)
     status = rules.commute_status("commute_mode", key="employee_id")
     roster = employees.select(
         "employee_id", to_money("gross_salary").alias("gross_salary"),
@@ -118,13 +117,16 @@ def wellness_eligibility_forecast(spark: SparkSession, data_dir: str,
     """
     start, end = window
     t = DEFAULT_POLICY.min_activities
-    d = dedup_activities(tables.activities(spark, data_dir), ["employee_id", "activity_date", "logged_at"]).where(
-        F.col("employee_id").isNotNull() & F.col("activity_date").isNotNull())
     prior_start = months_back(start, 12)
-    seen_by_cutoff = F.col("activity_date") <= date_lit(cutoff)
+    d = dedup_activities(tables.activities(spark, data_dir).where(
+        F.col("employee_id").isNotNull() & F.col("activity_date").between(date_lit(prior_start), date_lit(end))),
+        ["employee_id", "activity_date", "logged_at"])
+    # What arrived after the cutoff was not known then, whatever its date.
+    known = F.col("logged_at") < utc_midnight(F.date_add(F.lit(cutoff), 1))
+    seen_by_cutoff = known & (F.col("activity_date") <= date_lit(cutoff))
     per_key = d.groupBy("employee_id").agg(
         F.count_if((F.col("activity_date") >= date_lit(start)) & seen_by_cutoff).alias("so_far"),
-        F.count_if((F.col("activity_date") >= date_lit(prior_start)) & (F.col("activity_date") < date_lit(start)))
+        F.count_if(known & (F.col("activity_date") >= date_lit(prior_start)) & (F.col("activity_date") < date_lit(start)))
         .alias("prior_year"),
         F.count_if((F.col("activity_date") >= date_lit(start)) & (F.col("activity_date") <= date_lit(end)))
         .alias("actual"),
@@ -157,11 +159,9 @@ CLUSTER_SEED = 7
 
 def activity_features(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Per roster key: trailing-year volume, regularity, variety and effort."""
-    start = months_back(as_of, 12)
     cols = ["employee_id", "activity_date", "activity_type", "duration_min", "distance_km"]
-    d = dedup_activities(tables.activities(spark, data_dir), cols).where(
-        F.col("employee_id").isNotNull() & (F.col("activity_date") >= date_lit(start))
-        & (F.col("activity_date") <= date_lit(as_of)))
+    d = dedup_activities(tables.activities(spark, data_dir).where(
+        F.col("employee_id").isNotNull() & held_by(as_of)), cols)
     per_key = d.groupBy("employee_id").agg(
         F.count(F.lit(1)).alias("activities_12m"),
         F.count_distinct(week_monday("activity_date")).alias("active_weeks"),

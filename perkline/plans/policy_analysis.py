@@ -191,7 +191,7 @@ def policy_in_effect_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     before the first policy keeps its row, with null policy, costs and budget.
     """
     from perkline.functions.dates import monthly_run_dates
-    from perkline.operators.activities import window_runs
+    from perkline.operators.activities import counts_per_run, held_by, held_by_any
 
     policies = load_policies(spark, data_dir)
     runs = [(d, policy_in_force(policies, d)) for d in monthly_run_dates(*IN_EFFECT_RUNS)]
@@ -202,9 +202,8 @@ def policy_in_effect_costs(spark: SparkSession, data_dir: str) -> DataFrame:
           p.max_total_cost) if p else (d, *[None] * 6) for d, p in runs], schema)
     dates = [d for d, _ in runs]
     acts = tables.activities(spark, data_dir).where(F.col("employee_id").isNotNull()
-                                                    & F.col("activity_date").isNotNull())
-    counts = acts.select("employee_id", F.explode(window_runs("activity_date", dates)).alias("run_date")) \
-        .groupBy("run_date", "employee_id").agg(F.count(F.lit(1)).alias("n"))
+                                                    & held_by_any(dates))
+    counts = counts_per_run(acts, dates, n=held_by)
     status = rules.commute_status("commute_mode", key="employee_id")
     roster = tables.employees(spark, data_dir).select(
         "employee_id", to_money("gross_salary").alias("gross_salary"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from perkline.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, month_start, monthly_run_dates, ts_lit
 from perkline.functions.text import normalize_key
+from perkline.operators.activities import counts_per_run
 from perkline.plans.payroll import PAYROLL_COLUMNS, conform_roster, payroll_activity_counts, payroll_from_counts
 from perkline.policy import DEFAULT_POLICY
 from perkline.session import run_table_path, table_path
@@ -66,17 +67,14 @@ def payroll_history(employees: DataFrame, activities: DataFrame, run_dates: list
                     policy=DEFAULT_POLICY) -> DataFrame:
     """Payroll rows for every run date from activities logged before each run.
 
-    Each typed record is expanded to the runs it precedes (at most one per
-    run date) and counted per (run, key) with a partial aggregate; the roster
-    is expanded to the run dates and joined to those counts.
+    Records are counted for all runs at once; the roster is expanded to the run
+    dates and joined to those counts.
     """
     runs = F.array(*[F.lit(d) for d in run_dates])
     typed = activities.where(F.col("activity_type").isNotNull() & (F.col("activity_type") != "")
                              & F.col("employee_id").isNotNull())
-    per_run = typed.select(
-        normalize_key("employee_id").alias("employee_id"),
-        F.explode(F.filter(runs, lambda d: F.col("logged_at") < _run_instant(d))).alias("run_date"),
-    ).groupBy("run_date", "employee_id").agg(F.count(F.lit(1)).alias("activity_count"))
+    per_run = counts_per_run(typed.select(normalize_key("employee_id").alias("employee_id"), "logged_at"), run_dates,
+                             activity_count=lambda run: F.col("logged_at") < _run_instant(F.lit(run)))
     roster = conform_roster(employees, policy).withColumn("run_date", F.explode(runs))
     return payroll_from_counts(roster, per_run, policy, join_keys=["run_date"])
 

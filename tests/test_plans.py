@@ -3,6 +3,7 @@ core jobs, and no cross or nested-loop joins anywhere."""
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -51,3 +52,10 @@ def test_qualified_roster_needs_no_join(spark):
 def test_no_cross_or_nested_loop_join(spark, tables_dir, name):
     p = plan(QUERIES[name](spark, data_dir(SF)))
     assert "CartesianProduct" not in p and "NestedLoopJoin" not in p
+
+
+@pytest.mark.parametrize("name", ["monthly_benefit_snapshots", "policy_in_effect_costs", "late_activity_report",
+                                  "late_data_restatement", "wellness_eligibility_forecast"])
+def test_windowed_queries_filter_dates_at_the_scan(spark, tables_dir, name):
+    p = plan(QUERIES[name](spark, data_dir(SF)))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(activity_date,20\d\d.*LessThanOrEqual\(activity_date,2025", p)

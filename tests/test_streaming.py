@@ -125,6 +125,12 @@ def test_incremental_ingest_resumes_and_replays(spark, tmp_path):
     assert comparing.diff(out, con, SQL["activity_incremental_ingest"]) == ""
     # Replaying with everything committed writes nothing new.
     assert incremental.ingest_pending(spark, acts, root) is None
+    # A record without id could never be told from its copies.
+    import pytest
+
+    nameless = acts.limit(1).withColumn("activity_id", F.lit(None).cast("string"))
+    with pytest.raises(ValueError, match="without activity_id"):
+        incremental.run_incremental_ingest(spark, acts.unionByName(nameless), root)
 
 
 def test_incremental_ingest_takes_late_records_of_a_committed_day(spark, tmp_path):
