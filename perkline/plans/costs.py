@@ -13,7 +13,7 @@ from perkline.functions.dates import date_lit
 from perkline.functions.money import CENTS, TOTAL, dec, sum_or_zero, to_money
 from perkline.operators import rules
 from perkline.operators.conform import require_columns
-from perkline.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
+from perkline.policy import COMMUTE_STATUS_VALID, DEFAULT_AS_OF, DEFAULT_POLICY, Policy
 from perkline.session import table_path
 from perkline.sources import tables
 
@@ -75,6 +75,20 @@ def roster_self_join_status(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def roster_key_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each roster row with what a key self-join would attach to it, in one row.
+
+    ``linked_rows`` is the number of rows with the same key, and ``valid_links``
+    how many of them have a valid commute mode; null keys have none.  Repeated
+    keys are counted instead of multiplied, so the output stays as long as the roster.
+    """
+    roster = qualified_employees(tables.employees(spark, data_dir))
+    keys = roster.where(F.col("employee_id").isNotNull()).groupBy("employee_id").agg(
+        F.count(F.lit(1)).alias("linked_rows"),
+        F.count_if(F.col("commute_status") == COMMUTE_STATUS_VALID).alias("valid_links"))
+    return roster.join(keys, "employee_id", "left").fillna(0, ["linked_rows", "valid_links"])
+
+
 def trailing_counts(activities: DataFrame, as_of: dt.date, months: int = 12) -> DataFrame:
     """Rows per exact key dated on or after ``as_of`` minus ``months``.
 

@@ -34,6 +34,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "benefit_costs_for_policy": costs.benefit_costs_for_policy,
     "cost_rollup_mode_salary_band": costs.cost_rollup_mode_salary_band,
     "roster_self_join_status": costs.roster_self_join_status,
+    "roster_key_links": costs.roster_key_links,
     "policy_sweep": policy_analysis.policy_sweep,
     "budget_rate_search": policy_analysis.budget_rate_search,
     "activity_threshold_search": policy_analysis.activity_threshold_search,
