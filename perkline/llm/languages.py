@@ -27,6 +27,14 @@ MAX_STORED_NGRAMS = 30_000
 _not_letters = re.compile(r"[\W\d_]+")
 
 
+def letters_of(text: str | None) -> str:
+    """The letters of a text in lower case, with one space for all else between them."""
+    letters = _not_letters.sub(" ", (text or "").lower())
+    if not letters.replace(" ", "").isalpha():  # fractions, Roman numerals and the like
+        letters = " ".join("".join(c if c.isalpha() else " " for c in letters).split())
+    return letters.strip()
+
+
 @functools.lru_cache(100_000)
 def _letter(code: int) -> np.ndarray:
     return np.random.default_rng(code).integers(0, 2, DIMENSIONS, dtype="int8") * 2 - 1
@@ -58,7 +66,7 @@ class Profiles:
         """Vectors of texts, each of length 1, and which texts have a letter; the others' vectors are 0."""
         found = []
         for text in texts:
-            letters = _not_letters.sub(" ", (text or "").lower()).strip()
+            letters = letters_of(text)
             points = np.frombuffer(f" {letters} ".encode("utf-32-le", "surrogatepass"), dtype="<u4").astype("int64")
             grams = points[:-2] | points[1:-1] << 21 | points[2:] << 42 if letters else points[:0]
             found.append(np.unique(grams, return_counts=True))

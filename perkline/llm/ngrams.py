@@ -66,15 +66,6 @@ def count_grams(docs: DataFrame, spell: Callable[[str | None], str], text_col: s
     return texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def frequent_grams(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """N-grams, sorted, and their counts, of at least ``LEAST_SHARE`` of all."""
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    rows = counts.where(F.col("n") >= LEAST_SHARE * total).toArrow()
-    grams = rows["gram"].to_numpy().view("uint64")
-    order = np.argsort(grams)
-    return grams[order], rows["n"].to_numpy()[order]
-
-
 class BackoffModel:
     """Probabilities of characters after up to three others, in sorted arrays.
 
