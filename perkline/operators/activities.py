@@ -94,9 +94,17 @@ def held_by(run: dt.date, date_col: str = "activity_date", months: int = 12) ->
     return F.col(date_col).between(date_lit(months_back(run, months)), date_lit(run))
 
 
-def held_by_any(run_dates: list[dt.date], date_col: str = "activity_date", months: int = 12) -> Column:
-    """The span from the first window to the last run: a filter that reaches the scan."""
-    return F.col(date_col).between(date_lit(months_back(min(run_dates), months)), date_lit(max(run_dates)))
+def within_windows(activities: DataFrame, run_dates: list[dt.date], months: int = 12) -> DataFrame:
+    """The records of a key and a date from the first window to the last run.
+
+    The filter reaches the scan.  Of a log stored by month (``activity_month``),
+    only the months of the span are read.
+    """
+    first, last = months_back(min(run_dates), months), max(run_dates)
+    span = F.col("employee_id").isNotNull() & F.col("activity_date").between(date_lit(first), date_lit(last))
+    if "activity_month" in activities.columns:
+        span &= F.col("activity_month").between(date_lit(first.replace(day=1)), date_lit(last))
+    return activities.where(span)
 
 
 def counts_per_run(records: DataFrame, run_dates: list[dt.date],
@@ -137,5 +145,5 @@ def in_window(date_col: str, as_of: dt.date, months: int = 12, upper: bool = Tru
 
 __all__ = [
     "dedup_activities", "duplicate_report", "near_duplicates", "window_runs", "in_window",
-    "held_by", "held_by_any", "counts_per_run", "MICROS_PER_DAY",
+    "held_by", "within_windows", "counts_per_run", "MICROS_PER_DAY",
 ]

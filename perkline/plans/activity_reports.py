@@ -23,7 +23,7 @@ from perkline.functions.dates import (
 from perkline.functions.labels import canonical_label
 from perkline.functions.text import normalize_key
 from perkline.operators.activities import (
-    counts_per_run, dedup_activities, duplicate_report, held_by, held_by_any, near_duplicates, window_runs,
+    counts_per_run, dedup_activities, duplicate_report, held_by, near_duplicates, window_runs, within_windows,
 )
 from perkline.operators.ranks import with_positions
 from perkline.policy import DEFAULT_AS_OF, DEFAULT_SPORTS, DEFAULT_POLICY
@@ -74,7 +74,7 @@ def top_active_employees(spark: SparkSession, data_dir: str, as_of: dt.date = DE
     The ranking is a top-k (``TakeOrderedAndProject``), so only ``limit`` rows
     per partition travel; the roster lookup then joins against those rows.
     """
-    d = dedup_activities(_acts(spark, data_dir).where(F.col("employee_id").isNotNull() & held_by(as_of)),
+    d = dedup_activities(within_windows(_acts(spark, data_dir), [as_of]),
                          ["employee_id", "activity_date"])
     counts = d.groupBy("employee_id").agg(F.count(F.lit(1)).alias("activities"))
     # The top rows are used twice below; materialise them (at most ``limit``
@@ -379,7 +379,7 @@ def monthly_benefit_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     runs = monthly_run_dates(SNAPSHOT_FIRST, SNAPSHOT_LAST)
     t = DEFAULT_POLICY.min_activities
-    a = _acts(spark, data_dir).where(F.col("employee_id").isNotNull() & held_by_any(runs))
+    a = within_windows(_acts(spark, data_dir), runs)
     counts = counts_per_run(a, runs, n=held_by)
     grid = _roster_keys(spark, data_dir).select(F.explode(F.array(*[F.lit(d) for d in runs])).alias("run_date"),
                                                 "employee_id")
@@ -438,7 +438,7 @@ def late_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per monthly run: records of its window that arrived after it ran."""
     runs = monthly_run_dates(LATE_FIRST, LATE_LAST)
     # Copies agree on the date, so records outside all windows go before they are deduplicated.
-    d = dedup_activities(_acts(spark, data_dir).where(F.col("employee_id").isNotNull() & held_by_any(runs)),
+    d = dedup_activities(within_windows(_acts(spark, data_dir), runs),
                          ["employee_id", "activity_date", "logged_at"])
     # Only the runs that a record missed become rows.
     late_for = F.filter(window_runs("activity_date", runs), lambda run: F.col("logged_at") >= _run_instant(run))
@@ -464,7 +464,7 @@ def late_data_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """(run, employee) pairs whose eligibility changes once late records count."""
     runs = monthly_run_dates(LATE_FIRST, LATE_LAST)
     t = DEFAULT_POLICY.min_activities
-    d = dedup_activities(_acts(spark, data_dir).where(F.col("employee_id").isNotNull() & held_by_any(runs)),
+    d = dedup_activities(within_windows(_acts(spark, data_dir), runs),
                          ["employee_id", "activity_date", "logged_at"])
     counts = counts_per_run(d, runs, count_now=held_by, count_at_run=lambda run: (
         held_by(run) & (F.col("logged_at") < _run_instant(F.lit(run)))))

@@ -93,9 +93,12 @@ def trailing_counts(activities: DataFrame, as_of: dt.date, months: int = 12) ->
     """Rows per exact key dated on or after ``as_of`` minus ``months``.
 
     No upper bound; null dates and null keys match nothing.  The date filter
-    compares the bare column with a literal so it reaches the Parquet scan.
+    compares the bare column with a literal so it reaches the Parquet scan, and
+    skips the earlier months of a log stored by month.
     """
     start = F.add_months(date_lit(as_of), -months)
+    if "activity_month" in activities.columns:
+        activities = activities.where(F.col("activity_month") >= F.trunc(start, "month"))
     return (
         activities.where((F.col("activity_date") >= start) & F.col("employee_id").isNotNull())
         .groupBy("employee_id")

@@ -19,7 +19,7 @@ from perkline.functions.dates import date_lit, monthly_run_dates, months_back, w
 from perkline.functions.labels import attach_canonical
 from perkline.functions.money import to_money
 from perkline.operators import rules
-from perkline.operators.activities import counts_per_run, dedup_activities, held_by, held_by_any
+from perkline.operators.activities import counts_per_run, dedup_activities, held_by, within_windows
 from perkline.operators.joins import broadcast_if_small
 from perkline.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
 from perkline.session import cut_lineage
@@ -40,7 +40,7 @@ def _policy_row(spark: SparkSession, data_dir: str, policy_id: int = 1) -> Polic
 def monthly_cost_history(employees: DataFrame, activities: DataFrame, run_dates: list[dt.date],
                          policy: Policy) -> DataFrame:
     """Cost-rule totals as priced at each monthly run (window ending at the run)."""
-    a = activities.where(F.col("employee_id").isNotNull() & held_by_any(run_dates))
+    a = within_windows(activities, run_dates)
     counts = counts_per_run(a, run_dates, n=held_by)
     status = rules.commute_status("commute_mode", key="employee_id")
     roster = employees.select(
@@ -118,9 +118,8 @@ def wellness_eligibility_forecast(spark: SparkSession, data_dir: str,
     start, end = window
     t = DEFAULT_POLICY.min_activities
     prior_start = months_back(start, 12)
-    d = dedup_activities(tables.activities(spark, data_dir).where(
-        F.col("employee_id").isNotNull() & F.col("activity_date").between(date_lit(prior_start), date_lit(end))),
-        ["employee_id", "activity_date", "logged_at"])
+    d = dedup_activities(within_windows(tables.activities(spark, data_dir), [start, end]),
+                         ["employee_id", "activity_date", "logged_at"])
     # What arrived after the cutoff was not known then, whatever its date.
     known = F.col("logged_at") < utc_midnight(F.date_add(F.lit(cutoff), 1))
     seen_by_cutoff = known & (F.col("activity_date") <= date_lit(cutoff))
@@ -160,8 +159,7 @@ CLUSTER_SEED = 7
 def activity_features(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Per roster key: trailing-year volume, regularity, variety and effort."""
     cols = ["employee_id", "activity_date", "activity_type", "duration_min", "distance_km"]
-    d = dedup_activities(tables.activities(spark, data_dir).where(
-        F.col("employee_id").isNotNull() & held_by(as_of)), cols)
+    d = dedup_activities(within_windows(tables.activities(spark, data_dir), [as_of]), cols)
     per_key = d.groupBy("employee_id").agg(
         F.count(F.lit(1)).alias("activities_12m"),
         F.count_distinct(week_monday("activity_date")).alias("active_weeks"),

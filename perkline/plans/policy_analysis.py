@@ -191,7 +191,7 @@ def policy_in_effect_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     before the first policy keeps its row, with null policy, costs and budget.
     """
     from perkline.functions.dates import monthly_run_dates
-    from perkline.operators.activities import counts_per_run, held_by, held_by_any
+    from perkline.operators.activities import counts_per_run, held_by, within_windows
 
     policies = load_policies(spark, data_dir)
     runs = [(d, policy_in_force(policies, d)) for d in monthly_run_dates(*IN_EFFECT_RUNS)]
@@ -201,8 +201,7 @@ def policy_in_effect_costs(spark: SparkSession, data_dir: str) -> DataFrame:
         [(d, p.policy_id, p.policy_name, p.bonus_rate, p.min_activities, p.daily_cost * p.wellness_days,
           p.max_total_cost) if p else (d, *[None] * 6) for d, p in runs], schema)
     dates = [d for d, _ in runs]
-    acts = tables.activities(spark, data_dir).where(F.col("employee_id").isNotNull()
-                                                    & held_by_any(dates))
+    acts = within_windows(tables.activities(spark, data_dir), dates)
     counts = counts_per_run(acts, dates, n=held_by)
     status = rules.commute_status("commute_mode", key="employee_id")
     roster = tables.employees(spark, data_dir).select(

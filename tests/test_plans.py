@@ -59,3 +59,19 @@ def test_no_cross_or_nested_loop_join(spark, tables_dir, name):
 def test_windowed_queries_filter_dates_at_the_scan(spark, tables_dir, name):
     p = plan(QUERIES[name](spark, data_dir(SF)))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(activity_date,20\d\d.*LessThanOrEqual\(activity_date,2025", p)
+
+
+@pytest.mark.parametrize("name", ["monthly_benefit_snapshots", "late_data_restatement", "top_active_employees",
+                                  "wellness_eligibility_forecast", "benefit_costs_for_policy"])
+def test_windowed_queries_read_only_their_months_of_the_lake(spark, tables_dir, tmp_path, name):
+    import os
+
+    from perkline.plans.storage import write_activity_lake
+
+    for table in ("employees", "benefit_policies"):
+        os.symlink(os.path.join(data_dir(SF), f"{table}.parquet"), tmp_path / f"{table}.parquet")
+    write_activity_lake(tables.activities(spark, data_dir(SF)), str(tmp_path / "activities.parquet"))
+    with_lake = QUERIES[name](spark, str(tmp_path))
+    assert sorted(map(repr, with_lake.collect())) == sorted(map(repr, QUERIES[name](spark, data_dir(SF)).collect()))
+    if name != "top_active_employees":  # which returns a stored ranking
+        assert re.search(r"PartitionFilters: \[isnotnull\(activity_month#\d+\), \(activity_month#\d+ >= 202[34]", plan(with_lake))
