@@ -54,10 +54,6 @@ def utc_midnight(d) -> Column:
     return F.timestamp_micros(F.unix_date(col(d)).cast("long") * F.lit(MICROS_PER_DAY))
 
 
-def utc_instant(d: dt.date, hour: int = 0) -> dt.datetime:
-    return dt.datetime(d.year, d.month, d.day, hour, tzinfo=dt.timezone.utc)
-
-
 def ts_lit(t: dt.datetime) -> Column:
     """An instant literal, independent of the session time zone."""
     if t.tzinfo is None:

@@ -35,15 +35,6 @@ def dec(value, dtype: str) -> Column:
     return F.lit(Decimal(str(value))).cast(dtype)
 
 
-def zero_if_null(c, dtype: str = "long") -> Column:
-    return F.coalesce(col(c), F.lit(0)).cast(dtype)
-
-
-def nan_to_null(c) -> Column:
-    c = col(c)
-    return F.when(~F.isnan(c), c)
-
-
 def sum_or_zero(c, dtype: str) -> Column:
     """Sum skipping nulls; 0 (typed) when there is nothing to add."""
     return F.coalesce(F.sum(col(c)), F.lit(0)).cast(dtype)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 # Java regex: leading or trailing Unicode white space.
 _OUTER_SPACE = r"(?U)^\s+|\s+$"
-_INNER_SPACE = r"(?U)\s+"
 
 
 def col(c) -> Column:
@@ -32,10 +31,6 @@ def normalize_label(c) -> Column:
     return strip_outer(F.lower(col(c)))
 
 
-def collapse_spaces(c) -> Column:
-    return F.regexp_replace(strip_outer(col(c)), _INNER_SPACE, " ")
-
-
 def contains_any(c, words: Iterable[str]) -> Column:
     """True when any word is a substring of ``c``; false for null."""
     c = col(c)

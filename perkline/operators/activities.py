@@ -137,13 +137,7 @@ def window_runs(date_col: str, run_dates: list[dt.date], months: int = 12) -> Co
     )
 
 
-def in_window(date_col: str, as_of: dt.date, months: int = 12, upper: bool = True) -> Column:
-    x = F.col(date_col)
-    cond = x >= date_lit(months_back(as_of, months))
-    return cond & (x <= date_lit(as_of)) if upper else cond
-
-
 __all__ = [
-    "dedup_activities", "duplicate_report", "near_duplicates", "window_runs", "in_window",
+    "dedup_activities", "duplicate_report", "near_duplicates", "window_runs",
     "held_by", "within_windows", "counts_per_run", "MICROS_PER_DAY",
 ]

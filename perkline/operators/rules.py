@@ -62,10 +62,6 @@ def within_cap_norm(m, km, policy: Policy) -> Column:
     return flag(col(km) <= cap)
 
 
-def within_cap(mode, km, policy: Policy) -> Column:
-    return within_cap_norm(normalize_label(mode), km, policy)
-
-
 def bonus_eligible_norm(m, km, policy: Policy) -> Column:
     """Payroll bonus eligibility from a normalised mode label and distance."""
     return active_commute_norm(m) & within_cap_norm(m, km, policy)

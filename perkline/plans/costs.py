@@ -147,18 +147,10 @@ def cost_models(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POL
 
 # -- quality ---------------------------------------------------------------
 
-def check_not_null(df: DataFrame, column: str) -> DataFrame:
-    return df.where(F.col(column).isNull())
-
-
 def check_unique(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column).isNotNull()).groupBy(column).count().where(F.col("count") > 1)
 
 
-def check_greater_than(df: DataFrame, column: str, value) -> DataFrame:
-    return df.where(F.col(column) <= F.lit(value))
-
-
 def check_max_budget(df: DataFrame, column: str, limit) -> DataFrame:
     total = F.sum(F.col(column)).alias("total")
     return df.agg(total).where(F.col("total") > dec(limit, CENTS))
