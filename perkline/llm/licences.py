@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
 from collections import Counter, defaultdict
@@ -10,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perkline.llm.licence_notices import NOTICES
 from perkline.llm.pieces import text_groups
 from perkline.sources.tables import read_table
 
@@ -21,27 +23,11 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Notices by label: the wording, and the phrases without which it is no such notice.
-NOTICES = {
-    "apache-notice": (
-        "licensed under the apache license version 2.0 the license you may not use this file except in compliance "
-        "with the license you may obtain a copy of the license at", ["apache license", "in compliance with the license"]),
-    "bsd": (
-        "redistribution and use in source and binary forms with or without modification are permitted provided that "
-        "the following conditions are met", ["redistribution and use in source and binary forms"]),
-    "gpl-notice": (
-        "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
-        "public license as published by the free software foundation", ["free software", "gnu general public license"]),
-    "mit-notice": (
-        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
-        "documentation files the software to deal in the software without restriction", ["permission is hereby granted"]),
-    "mpl": (
-        "this source code form is subject to the terms of the mozilla public license v 2.0 if a copy of the mpl was "
-        "not distributed with this file you can obtain one at", ["mozilla public license"]),
-}
-
-# Index words of a notice, how far words may have moved, and the share of them that must be in place.
-RARE_WORDS, SLACK, LEAST_SHARE = 12, 3, 0.6
+# Of every stretch of so many words, the rarest words of each possible notice are looked up in the index.
+STRETCH, RARE_WORDS = 256, 12
+# How many of them must stand in place, how far they may have moved, and the
+# share of a notice's pairs of words that the text must have there.
+LEAST_WORDS, SLACK, LEAST_SHARE = 3, 3, 0.5
 
 _word = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -52,7 +38,7 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 def _vocabulary() -> set[bytes]:
-    return {w for notice, _ in NOTICES.values() for w in words_of(notice)}
+    return {w for _, _, wording in NOTICES for w in words_of(wording)}
 
 
 def document_frequency(docs: DataFrame, text_col: str = "text") -> dict[bytes, int]:
@@ -69,40 +55,89 @@ def document_frequency(docs: DataFrame, text_col: str = "text") -> dict[bytes, i
     return {bytes(r.word): r.n for r in counted.groupBy("word").agg(F.sum("n").alias("n")).collect()}
 
 
+class Notice:
+    """One wording of a licence."""
+
+    def __init__(self, label: str, keys: list[str], wording: str):
+        self.label, self.words = label, words_of(wording)
+        self.keys = [words_of(key) for key in keys]
+        self.key_words = frozenset(w for key in self.keys for w in key)
+        self.pairs = set(zip(self.words, self.words[1:]))
+        self.room = SLACK + len(self.words) // 5
+
+    def likeness(self, words: list[bytes], start: int) -> float:
+        """Share of its pairs of words in a text around the place where it would start; 0 without its key phrases."""
+        part = words[max(0, start - self.room):max(0, start + len(self.words) + self.room)]
+        if not self.key_words.issubset(part) or not all(places(part, key) for key in self.keys):
+            return 0.0
+        return len(self.pairs.intersection(zip(part, part[1:]))) / len(self.pairs)
+
+
 class NoticeIndex:
-    """Places of each notice's rarest words, by word."""
+    """Places of words in the notices.
+
+    Each text's rarest licence words are looked up.  Where several agree on the
+    start of a notice, the notice is compared with the text.
+    """
 
     def __init__(self, frequency: dict[bytes, int], documents: int):
-        self.postings: dict[bytes, list[tuple[str, int]]] = defaultdict(list)
-        self.size: dict[str, float] = {}
-        self.idf = {w: math.log((documents + 1) / (frequency.get(w, 0) + 0.5)) for w in _vocabulary()}
-        self.length = {label: len(words_of(notice)) for label, (notice, _) in NOTICES.items()}
-        self.keys = {label: [words_of(k) for k in keys] for label, (_, keys) in NOTICES.items()}
-        for label, (notice, _) in NOTICES.items():
-            words = words_of(notice)
-            rare = sorted(set(words), key=lambda w: (-self.idf[w], w))[:RARE_WORDS]
-            self.size[label] = len(rare)
-            for place, word in enumerate(words):
+        self.notices = [Notice(*notice) for notice in NOTICES]
+        self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
+        for number, notice in enumerate(self.notices):
+            for place, word in enumerate(notice.words):
+                self.postings[word].append((number, place))
+        idf = {w: math.log((documents + 1) / (frequency.get(w, 0) + 0.5)) for w in self.postings}
+        self.rank = {w: k for k, w in enumerate(sorted(idf, key=lambda w: (-idf[w], w)))}
+
+    def starts(self, words: list[bytes], wanted: set[int]) -> list[tuple[int, int]]:
+        """Numbers of notices and where they may start: for each place, the start most words agree on."""
+        votes: dict[int, dict[int, set[bytes]]] = defaultdict(lambda: defaultdict(set))
+        for first in range(0, len(words), STRETCH):
+            part = words[first:first + STRETCH]
+            present = set(part)
+            rare = set().union(*(heapq.nsmallest(RARE_WORDS, present.intersection(self.notices[k].words), key=self.rank.get)
+                                 for k in wanted))
+            for place, word in enumerate(part, first):
                 if word in rare:
-                    self.postings[word].append((label, place))
-
-    def notices(self, words: list[bytes]) -> dict[str, float]:
-        """Notices in a text with the share of their rare words that stand in place."""
-        starts: dict[str, dict[int, set[bytes]]] = defaultdict(lambda: defaultdict(set))
-        for place, word in enumerate(words):
-            if word in self.postings:
-                for label, own in self.postings[word]:
-                    starts[label][place - own].add(word)
-        found: dict[str, float] = {}
-        for label, at in starts.items():
-            for start in at:
-                near = set().union(*(at.get(start + d, ()) for d in range(-SLACK, SLACK + 1)))
-                share = len(near) / self.size[label]
-                if share < LEAST_SHARE or share <= found.get(label, 0):
+                    for number, own in self.postings[word]:
+                        if number in wanted:
+                            votes[number][place - own].add(word)
+        found = []
+        for number, at in votes.items():
+            best = None  # the strongest start among those close to one another
+            for start in sorted(at):
+                near = len(set().union(*(at.get(start + d, ()) for d in range(-SLACK, SLACK + 1))))
+                if near < LEAST_WORDS:
                     continue
-                part = words[max(0, start - SLACK):start + self.length[label] + SLACK]
-                if all(places(part, key) for key in self.keys[label]):
-                    found[label] = share
+                if best and start - best[1] > SLACK:
+                    found.append((number, best[1]))
+                    best = None
+                best = max(best or (0, start), (near, start), key=lambda x: x[0])
+            if best:
+                found.append((number, best[1]))
+        return found
+
+    def labels(self, words: list[bytes]) -> dict[str, float]:
+        """Licences whose notices stand in a text, with their likeness."""
+        present = set(words)
+        wanted = {k for k, notice in enumerate(self.notices) if notice.key_words <= present}
+        return self.verified(words, self.starts(words, wanted)) if wanted else {}
+
+    def verified(self, words: list[bytes], starts: list[tuple[int, int]]) -> dict[str, float]:
+        """Licences whose notices do stand at the given starts.
+
+        The notice with most in common with the text comes first, and no word counts for two notices.
+        """
+        common = [(-self.notices[k].likeness(words, start) * len(self.notices[k].pairs), k, start) for k, start in starts]
+        left, found = list(words), {}
+        for _, number, start in sorted(c for c in common if c[0]):
+            notice = self.notices[number]
+            share = notice.likeness(left, start)
+            if share >= LEAST_SHARE:
+                found[notice.label] = max(share, found.get(notice.label, 0.0))
+                for place in range(max(0, start), min(len(left), start + len(notice.words))):
+                    if left[place] in notice.words:
+                        left[place] = b""
         return found
 
 
@@ -122,10 +157,10 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Returns the id, ``n_words``, the places of key phrases (``phrase_places``,
     word numbers from 0, ascending), their labels (``phrase_labels``), the labels
     of notices found through the index (``notice_labels``; both sorted), and
-    ``score``: 1 for a text with a key phrase, else the largest share of a
-    notice's rare words in place, else 0.  A null text is an empty one; repeated
-    rows and null ids are kept.  The inverse document frequencies that choose
-    the rare words come from all documents.
+    ``score``: 1 for a text with a key phrase, else the largest likeness of a
+    notice, else 0.  A null text is an empty one; repeated
+    rows and null ids are kept.  The inverse document frequencies by which
+    words are rare come from all documents.
     """
     index = NoticeIndex(document_frequency(docs, text_col), docs.count())
     phrases = [(words_of(phrase), label) for phrase, label in PHRASES.items()]
@@ -138,7 +173,7 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             for text in texts:
                 words = words_of(text)
                 at = [(p, label) for phrase, label in phrases for p in places(words, phrase)]
-                notices = index.notices(words)
+                notices = index.labels(words)
                 rows.append((len(words), sorted(p for p, _ in at), sorted({x for _, x in at}), sorted(notices),
                              1.0 if at else max(notices.values(), default=0.0)))
             types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.string()), pa.list_(pa.string()), pa.float64()]
