@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkline.llm.ngrams import LEAST_SHARE, ORDER, BackoffModel, count_grams, suffix
+from perkline.llm.ngrams import LEAST_SHARE, ORDER, BackoffModel, count_grams, entries_of
 from perkline.llm.pieces import text_groups
 from perkline.llm.storage import stored
 from perkline.operators.joins import broadcast_if_small
@@ -43,10 +43,11 @@ def _discounts(level: DataFrame) -> list[float]:
 def kneser_ney(counts: DataFrame, least_share: float = LEAST_SHARE) -> BackoffModel:
     """Interpolated modified Kneser-Ney model from counts of all n-grams (``gram, n``).
 
-    Shorter n-grams count the distinct characters seen before them.  Discounts,
-    and what each context gives away, come from the whole tables.  N-grams that
-    are less than ``least_share`` of the corpus have no entry of their own:
-    their context's share for unseen characters is raised by what they had.
+    Shorter n-grams count the distinct characters seen before them.  Every n-gram
+    gets its probability in a table, from the whole tables of all orders.  Those
+    of at least ``least_share`` of the corpus are in the model's arrays; ``rare``
+    has the others of the longest order as ``gram, log10_p``.  For characters
+    never seen after a context, the arrays have what its frequent n-grams leave.
     """
     level = stored(counts.select("gram", "n", F.col("n").alias("times")), "order-grams")
     limit = least_share * (level.agg(F.sum("times")).first()[0] or 0)
@@ -55,32 +56,38 @@ def kneser_ney(counts: DataFrame, least_share: float = LEAST_SHARE) -> BackoffMo
         shorter = F.col("gram").bitwiseAND(2 ** (16 * n) - 1).alias("gram")
         tables.append(stored(tables[-1].groupBy(shorter).agg(
             F.count(F.lit(1)).alias("n"), F.sum("times").alias("times")), "order-grams"))
-    levels, floor, lower = [], -np.log10(2**16), None
+    levels, floor, priced = [], -np.log10(2**16), None
     for n, table in enumerate(reversed(tables), start=1):
         one, two, more = _discounts(table)
         cut = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
-        context = F.shiftrightunsigned("gram", 16)
-        given = table.groupBy(context.alias("context")).agg(
-            F.sum("n").alias("total"), (F.sum(cut) / F.sum("n")).alias("share"), F.sum("times").alias("times"))
-        given = given.where(F.col("times") >= limit).toArrow()
-        contexts = given["context"].to_numpy().view("uint64")
+        table = table.withColumns({"context": F.shiftrightunsigned("gram", 16), "cut": cut})
+        given = stored(table.groupBy("context").agg(
+            F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("share"),
+            F.sum("times").alias("context_times")), "contexts")
+        if priced is None:
+            table = table.withColumn("below", F.lit(float(10.0**floor)))
+        else:
+            shorter = F.col("gram").bitwiseAND(2 ** (16 * (n - 1)) - 1)
+            table = table.withColumn("shorter", shorter).join(
+                priced.select(F.col("gram").alias("shorter"), F.col("p").alias("below")), "shorter")
+        p = (F.col("n") - F.col("cut")) / F.col("total") + F.col("share") * F.col("below")
+        priced = stored(table.join(given, "context").select("gram", "times", "below", p.alias("p")), "priced-grams")
+        left = given.where(F.col("context_times") >= limit).select("context", "share").toArrow()
+        contexts = left["context"].to_numpy().view("uint64")
         order = np.argsort(contexts)
-        contexts, total, share = contexts[order], given["total"].to_numpy()[order], given["share"].to_numpy()[order]
-        rows = table.where(F.col("times") >= limit).select("gram", (F.col("n") - cut).alias("left")).toArrow()
+        contexts, share = contexts[order], left["share"].to_numpy()[order]
+        rows = priced.where(F.col("times") >= limit).select("gram", "below", "p").toArrow()
         keys = rows["gram"].to_numpy().view("uint64")
         order = np.argsort(keys)
-        keys, left = keys[order], rows["left"].to_numpy()[order]
+        keys, below, p = keys[order], rows["below"].to_numpy()[order], rows["p"].to_numpy()[order]
         # A frequent n-gram has a frequent context.
         place = np.searchsorted(contexts, keys >> np.uint64(16))
-        below = np.full(len(keys), 10.0**floor) if lower is None else 10 ** lower.log10(suffix(keys, n - 1))
-        p = left / total[place] + share[place] * below
         # What is left for characters without an entry, over what the shorter context gives them.
         spare = 1 - np.bincount(place, p, len(contexts))
         spare = spare / np.maximum(1e-9, 1 - np.bincount(place, below, len(contexts)))
         levels.append((keys, np.log10(p), contexts, np.log10(np.maximum(spare, share))))
-        empty = (np.empty(0, "uint64"), np.empty(0), np.empty(0, "uint64"), np.empty(0))
-        lower = BackoffModel(levels + [empty] * (ORDER - n), floor)
-    return BackoffModel(levels, floor)
+    rare = priced.where(F.col("times") < limit).select("gram", F.log10("p").alias("log10_p"))
+    return BackoffModel(levels, floor, rare)
 
 
 def text_counts(text: str | None) -> tuple[int, int, int, int, int]:
@@ -112,11 +119,13 @@ def judge_quality(docs: DataFrame, key_col: str = "doc_id", text_col: str = "tex
     Returns the key (of any type), ``n_words, word_chars, n_symbols,
     n_dup_lines, n_repeat_words, log10_perplexity, base_failed, kept``.  A null
     text has no words and fails.  The model and the bands are made from all
-    documents given; those without a language form a group of their own.
+    documents given; those without a language form a group of their own.  Frequent
+    n-grams are looked up where the text is read, rare ones by a join.
     """
     source = docs.select(F.col(key_col), F.col(text_col).cast("string").alias("text"),
                          F.col(lang_col).cast("string").alias("lang"))
     model = kneser_ney(count_grams(source, _spelled))
+    grams, log10_p = model.levels[-1][:2]
     kind = source.schema[0].dataType.simpleString()
 
     def measure(batches):
@@ -124,18 +133,26 @@ def judge_quality(docs: DataFrame, key_col: str = "doc_id", text_col: str = "tex
             langs = batch.column(2)
             at = 0
             for keys, texts in text_groups([batch.select([0, 1])], 128):
-                scores, lengths = model.scores([_spelled(t) for t in texts])
+                scores, lengths, rest = entries_of([_spelled(t) for t in texts], grams, log10_p)
                 columns = [pa.array(c, pa.int64()) for c in zip(*map(text_counts, texts))]
                 yield pa.RecordBatch.from_arrays(
-                    [keys, langs.slice(at, len(texts)), *columns, pa.array(-scores / lengths),
-                     pa.array(lengths)],
+                    [keys, langs.slice(at, len(texts)), *columns, pa.array(scores),
+                     pa.array(lengths), rest],
                     names=[key_col, "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                           "log10_perplexity", "length"])
+                           "frequent_p", "length", "rest"])
                 at += len(texts)
 
     measured = stored(source.mapInArrow(
         measure, f"`{key_col}` {kind}, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-                 "n_repeat_words long, log10_perplexity double, length long"), "quality")
+                 "n_repeat_words long, frequent_p double, length long, rest array<long>")
+        .withColumn("at_row", F.monotonically_increasing_id()), "quality")
+    # The model has every n-gram of these texts.  A few numbers for each text: stored, so that
+    # small ones are broadcast and texts stay where they are.
+    rare = stored(measured.select("at_row", F.explode("rest").alias("gram")).join(model.rare, "gram")
+                  .groupBy("at_row").agg(F.sum("log10_p").alias("rare_p")), "rare-grams")
+    perplexity = -(F.col("frequent_p") + F.coalesce("rare_p", F.lit(0.0))) / F.col("length")
+    measured = measured.drop("rest").join(rare, "at_row", "left").withColumn("log10_perplexity", perplexity).drop(
+        "at_row", "frequent_p", "rare_p")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     measured = measured.withColumn("base_failed", failed)
     half = F.percentile_approx("log10_perplexity", [0.25, 0.75], 10_000)
